@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.plans import analyses, extracts, reports
+from ridepulse.plans import analyses, extracts, notebook, reports
 from ridepulse.sources.tables import load_tables, read_table
 
 JULY_2026 = (dt.date(2026, 7, 1), dt.date(2026, 7, 31))
@@ -95,3 +95,62 @@ def speed_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_features(spark: SparkSession, root: str) -> DataFrame:
     return analyses.demand_features(hourly_demand(spark, root))
+
+
+# Notebook analyses
+
+def top_hours(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.top_hours(peak_hours(spark, root))
+
+
+def activity_drop_observed(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.activity_drop_observed(driver_monthly_trips(spark, root))
+
+
+def dropping_driver_history(spark: SparkSession, root: str) -> DataFrame:
+    monthly = driver_monthly_trips(spark, root)
+    return notebook.dropping_driver_history(monthly, notebook.activity_drop_observed(monthly))
+
+
+def spend_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.spend_quartiles(customer_spend(spark, root))
+
+
+def quartile_shares(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.quartile_shares(spend_quartiles(spark, root))
+
+
+def vip_by_quartile(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.vip_by_quartile(spend_quartiles(spark, root))
+
+
+def quartile_mean_spend(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.quartile_mean_spend(spend_quartiles(spark, root))
+
+
+def speed_stats(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.speed_stats(trip_speeds(spark, root))
+
+
+def speed_outliers_sample(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.speed_outliers_sample(trip_speeds(spark, root))
+
+
+def flag_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.flag_speed_outliers(trip_speeds(spark, root))
+
+
+def speed_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.speed_histogram(trip_speeds(spark, root))
+
+
+def speed_density(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.speed_density(trip_speeds(spark, root))
+
+
+def demand_features_observed(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.demand_features_observed(hourly_demand(spark, root))
+
+
+def demand_first_week(spark: SparkSession, root: str) -> DataFrame:
+    return notebook.demand_first_week(demand_features_observed(spark, root))
