@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.plans import analyses, extracts, notebook, reports
+from ridepulse.plans import analyses, extracts, integrity, notebook, reports
 from ridepulse.sources.tables import load_tables, read_table
 
 JULY_2026 = (dt.date(2026, 7, 1), dt.date(2026, 7, 31))
@@ -154,3 +154,45 @@ def demand_features_observed(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_first_week(spark: SparkSession, root: str) -> DataFrame:
     return notebook.demand_first_week(demand_features_observed(spark, root))
+
+
+# Integrity rules
+
+def _store(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return load_tables(spark, root)
+
+
+def check_required(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_required(_store(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_domains(_store(spark, root))
+
+
+def check_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_bounds(_store(spark, root))
+
+
+def check_email(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_email(_store(spark, root))
+
+
+def check_score(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_score(read_table(spark, root, "ratings"))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_unique(_store(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_foreign_keys(_store(spark, root))
+
+
+def check_trip_times(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_trip_times(read_table(spark, root, "trips"))
+
+
+def integrity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.integrity_summary(_store(spark, root))
