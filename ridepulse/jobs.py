@@ -8,11 +8,31 @@ shared folder (see :mod:`ridepulse.sources.workspace`).
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ridepulse.plans import analyses, extracts, integrity, notebook, reports
+from pyspark.sql import functions as F
+
+from ridepulse.plans import (
+    analyses,
+    batches,
+    changes,
+    demand,
+    extracts,
+    fares,
+    integrity,
+    maintenance,
+    notebook,
+    pricing,
+    reports,
+)
+from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
+from ridepulse.sources import extracts as extracts_io
+from ridepulse.sources import snapshots
+from ridepulse.sources import tables as tables_mod
 from ridepulse.sources.tables import load_tables, read_table
+from ridepulse.sources.workspace import new_run_dir
 
 JULY_2026 = (dt.date(2026, 7, 1), dt.date(2026, 7, 31))
 
@@ -196,3 +216,212 @@ def check_trip_times(spark: SparkSession, root: str) -> DataFrame:
 
 def integrity_summary(spark: SparkSession, root: str) -> DataFrame:
     return integrity.integrity_summary(_store(spark, root))
+
+
+# Pricing and demand shape
+
+def dynamic_fare(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.dynamic_fare(read_table(spark, root, "trips"), Decimal("1.50"))
+
+
+def metered_fare(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.metered_fare(read_table(spark, root, "trips"))
+
+
+def settle_trips(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.settle_trips(read_table(spark, root, "trips"))
+
+
+def demand_bands(spark: SparkSession, root: str) -> DataFrame:
+    return demand.demand_bands(read_table(spark, root, "trips"))
+
+
+def hourly_demand_filled(spark: SparkSession, root: str) -> DataFrame:
+    return demand.hourly_demand_filled(read_table(spark, root, "trips"))
+
+
+def table_shapes(spark: SparkSession, root: str) -> DataFrame:
+    return tables_mod.table_shapes(load_tables(spark, root))
+
+
+def sample_rating_rows(spark: SparkSession, root: str) -> DataFrame:
+    trips, vehicles = _tables(spark, root, "trips", "vehicles")
+    return batches.sample_rating_rows(trips, vehicles)
+
+
+def assign_trip_ids(spark: SparkSession, root: str) -> DataFrame:
+    table, batch = batches.split_by_start(read_table(spark, root, "trips"))
+    return batches.assign_trip_ids(table, batch)
+
+
+# Jobs that write tables
+
+def quarantine_invalid_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Write valid trips to a clean table and the rest, with their failed
+    rules, to a quarantine table; return the clean table."""
+    trips, customers, vehicles = _tables(spark, root, "trips", "customers", "vehicles")
+    run = new_run_dir(spark, "quarantine_invalid_trips")
+    judged = integrity.trip_rule_failures(trips, customers, vehicles).checkpoint(eager=True)
+    clean = judged.filter(F.size("failed_rules") == 0).select(*TRIP_COLUMNS)
+    quarantined = judged.filter(F.size("failed_rules") > 0)
+    snapshots.write_table(clean, f"{run}/clean_trips", "overwrite")
+    snapshots.write_table(quarantined, f"{run}/quarantined_trips", "overwrite")
+    return spark.read.schema(SCHEMAS["trips"]).parquet(f"{run}/clean_trips")
+
+
+def append_trip_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Gate the September trips as a batch onto the earlier ones: append with
+    new ids only when no row breaks a rule; return the violations."""
+    trips, customers, vehicles = _tables(spark, root, "trips", "customers", "vehicles")
+    target, batch = batches.split_by_start(trips)
+    violations = batches.batch_violations(batch, customers, vehicles).checkpoint(eager=True)
+    if violations.isEmpty():
+        run = new_run_dir(spark, "append_trip_batch")
+        appended = target.unionByName(batches.renumbered_batch(target, batch))
+        snapshots.write_table(appended, f"{run}/trips")
+        snapshots.publish(spark, run, {"trips": [f"{run}/trips"]})
+    return violations
+
+
+def adjust_fares(spark: SparkSession, root: str) -> DataFrame:
+    """Write the trips snapshot with raised fares to a new folder; return old and new fares."""
+    run = new_run_dir(spark, "adjust_fares")
+    adjusted = fares.adjusted_trips(read_table(spark, root, "trips")).checkpoint(eager=True)
+    snapshots.write_table(fares.snapshot_columns(adjusted), f"{run}/trips")
+    snapshots.publish(spark, run, {"trips": [f"{run}/trips"]})
+    return adjusted.select("trip_id", "old_final_fare", "final_fare")
+
+
+FARE_RUN_AT = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def fare_adjustment_run(spark: SparkSession, root: str) -> DataFrame:
+    """Raise every twentieth completed trip's fare, validate the new snapshot,
+    and publish it together with the appended audit rows; return those rows."""
+    trips, fare_audit = _tables(spark, root, "trips", "fare_audit")
+    run = new_run_dir(spark, "fare_adjustment_run")
+    adjusted = fares.adjusted_trips(trips).checkpoint(eager=True)
+    last_id = fare_audit.agg(F.max("audit_id")).first()[0] or 0
+    audit = fares.audit_rows(fares.fare_adjustment_audit(adjusted), last_id, FARE_RUN_AT, fares.SYSTEM_USER)
+    fares.validate_adjustment(adjusted)
+    snapshots.write_table(fares.snapshot_columns(adjusted), f"{run}/trips")
+    snapshots.write_table(audit, f"{run}/fare_audit_appended")
+    snapshots.publish(
+        spark, run,
+        {"trips": [f"{run}/trips"], "fare_audit": [tables_mod.table_path(root, "fare_audit"), f"{run}/fare_audit_appended"]},
+    )
+    return snapshots.read_published(spark, run, "fare_audit").filter(F.col("audit_id") > last_id)
+
+
+def apply_trip_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change feed into a new trips snapshot; unknown trips' changes go to rejects."""
+    trips, trip_changes = _tables(spark, root, "trips", "trip_changes")
+    run = new_run_dir(spark, "apply_trip_changes")
+    snapshots.write_table(changes.apply_trip_changes(trips, trip_changes), f"{run}/trips")
+    snapshots.write_table(changes.rejected_changes(trips, trip_changes), f"{run}/rejected_changes")
+    snapshots.publish(spark, run, {"trips": [f"{run}/trips"]})
+    return snapshots.read_published(spark, run, "trips")
+
+
+def audit_fare_changes(spark: SparkSession, root: str, changed_by: str = fares.SYSTEM_USER) -> DataFrame:
+    """Diff trips before and after the change feed; append one audit row per changed trip."""
+    trips, trip_changes, fare_audit = _tables(spark, root, "trips", "trip_changes", "fare_audit")
+    run = new_run_dir(spark, "audit_fare_changes")
+    diff = fares.audit_fare_changes(trips, changes.apply_trip_changes(trips, trip_changes))
+    last_id = fare_audit.agg(F.max("audit_id")).first()[0] or 0
+    rows = fares.audit_rows(diff, last_id, dt.datetime.now(dt.timezone.utc), changed_by)
+    snapshots.write_table(rows, f"{run}/fare_audit_appended")
+    snapshots.publish(
+        spark, run, {"fare_audit": [tables_mod.table_path(root, "fare_audit"), f"{run}/fare_audit_appended"]}
+    )
+    appended = spark.read.schema(SCHEMAS["fare_audit"]).parquet(f"{run}/fare_audit_appended")
+    return appended.select("trip_id", "old_base_fare", "new_base_fare", "old_final_fare", "new_final_fare")
+
+
+def audit_count(spark: SparkSession, root: str) -> DataFrame:
+    return fares.audit_count(read_table(spark, root, "fare_audit"))
+
+
+def delete_restrict(spark: SparkSession, root: str) -> DataFrame:
+    """Purge inactive drivers unless referenced; nothing is written if any is blocked."""
+    drivers, vehicles, ratings = _tables(spark, root, "drivers", "vehicles", "ratings")
+    report = maintenance.delete_restrict(drivers, vehicles, ratings).checkpoint(eager=True)
+    if report.filter(~F.col("deletable")).isEmpty():
+        run = new_run_dir(spark, "delete_restrict")
+        snapshots.write_table(maintenance.drivers_without(drivers, report), f"{run}/drivers")
+        snapshots.publish(spark, run, {"drivers": [f"{run}/drivers"]})
+    return report
+
+
+def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Delete cancelled trips and their ratings; the fare audit stays as it is."""
+    trips, ratings, fare_audit = _tables(spark, root, "trips", "ratings", "fare_audit")
+    report = maintenance.delete_cascade(trips, ratings, fare_audit).checkpoint(eager=True)
+    run = new_run_dir(spark, "delete_cascade")
+    snapshots.write_table(maintenance.without_trips(trips, report), f"{run}/trips")
+    snapshots.write_table(maintenance.without_trips(ratings, report), f"{run}/ratings")
+    snapshots.publish(
+        spark, run,
+        {"trips": [f"{run}/trips"], "ratings": [f"{run}/ratings"],
+         "fare_audit": [tables_mod.table_path(root, "fare_audit")]},
+    )
+    return report
+
+
+def rekey_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Move trips to a new id range, carrying ratings along; report changed rows."""
+    trips, ratings = _tables(spark, root, "trips", "ratings")
+    run = new_run_dir(spark, "rekey_cascade")
+    snapshots.write_table(maintenance.rekeyed_trips(trips), f"{run}/trips")
+    snapshots.write_table(maintenance.rekeyed_ratings(ratings, trips), f"{run}/ratings")
+    snapshots.publish(spark, run, {"trips": [f"{run}/trips"], "ratings": [f"{run}/ratings"]})
+    return maintenance.rekey_report(trips, ratings)
+
+
+RAW_TABLES = ("drivers", "vehicles", "customers", "trips", "ratings", "fare_audit", "trip_changes")
+
+
+def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Read the raw tables with their declared schemas (failing on a mismatch),
+    drop exact repeated rows, write curated copies and report counts."""
+    run = new_run_dir(spark, "ingest_raw_tables")
+    parts = []
+    for name in RAW_TABLES:
+        raw = tables_mod.read_table_strict(spark, root, name)
+        snapshots.write_table(raw.distinct(), f"{run}/{name}")
+        curated = spark.read.schema(SCHEMAS[name]).parquet(f"{run}/{name}")
+        read_n = raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("_k", F.lit(0))
+        written_n = curated.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("_k", F.lit(0))
+        parts.append(
+            read_n.join(written_n, "_k").select(
+                F.lit(name).alias("table_name"), "rows_read", "rows_written",
+                F.lit(len(raw.columns)).cast("int").alias("columns"),
+            )
+        )
+    snapshots.publish(spark, run, {name: [f"{run}/{name}"] for name in RAW_TABLES})
+    return reduce(DataFrame.unionByName, parts)
+
+
+def export_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five extracts as quoted CSV and report the rows each holds."""
+    run = new_run_dir(spark, "export_extracts")
+    return extracts_io.export_all(spark, run, _extract_frames(spark, root))
+
+
+def _extract_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        "trips_by_hour": trips_by_hour(spark, root),
+        "driver_monthly_trips": driver_monthly_trips(spark, root),
+        "customer_spend": customer_spend(spark, root),
+        "trip_speeds": trip_speeds(spark, root),
+        "hourly_demand": hourly_demand(spark, root),
+    }
+
+
+def notebook_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Export the extracts, load them back with schemas and run every notebook
+    analysis on them; report each analysis table's row count."""
+    run = new_run_dir(spark, "notebook_analysis_run")
+    extracts_io.export_all(spark, run, _extract_frames(spark, root))
+    loaded = extracts_io.load_all(spark, run)
+    return notebook.run_all(loaded)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from ridepulse.functions.columns import hour_index
 from ridepulse.functions.sqltext import duck_mean
 from ridepulse.operators.quantiles import interpolated_quantiles
 from ridepulse.operators.sequence import previous_row_value
+from ridepulse.plans.analyses import peak_hours
 
 QUARTILES = (1, 2, 3, 4)
 
@@ -429,3 +431,35 @@ _OBSERVED_FEATURES = f"""
 DEMAND_FEATURES_OBSERVED_SQL = f"SELECT * FROM ({_OBSERVED_FEATURES}) ORDER BY date, hour"
 
 DEMAND_FIRST_WEEK_SQL = f"SELECT * FROM ({_OBSERVED_FEATURES}) ORDER BY date, hour LIMIT 168"
+
+
+def run_all(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Every notebook analysis on the loaded extracts; one row per analysis
+    table with its row count."""
+    monthly = extracts["driver_monthly_trips"]
+    spend = extracts["customer_spend"]
+    speeds = extracts["trip_speeds"]
+    drops = activity_drop_observed(monthly)
+    labelled = spend_quartiles(spend)
+    observed = demand_features_observed(extracts["hourly_demand"])
+    tables = {
+        "top_hours": top_hours(peak_hours(extracts["trips_by_hour"])),
+        "activity_drop_observed": drops,
+        "dropping_driver_history": dropping_driver_history(monthly, drops),
+        "spend_quartiles": labelled,
+        "quartile_shares": quartile_shares(labelled),
+        "vip_by_quartile": vip_by_quartile(labelled),
+        "quartile_mean_spend": quartile_mean_spend(labelled),
+        "speed_stats": speed_stats(speeds),
+        "speed_outliers_sample": speed_outliers_sample(speeds),
+        "speed_histogram": speed_histogram(speeds),
+        "speed_density": speed_density(speeds),
+        "flag_speed_outliers": flag_speed_outliers(speeds),
+        "demand_features_observed": observed,
+        "demand_first_week": demand_first_week(observed),
+    }
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
