@@ -26,6 +26,8 @@ from ridepulse.plans import (
     notebook,
     pricing,
     reports,
+    scorecards,
+    sql_surface,
 )
 from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
 from ridepulse.sources import extracts as extracts_io
@@ -425,3 +427,29 @@ def notebook_analysis_run(spark: SparkSession, root: str) -> DataFrame:
     extracts_io.export_all(spark, run, _extract_frames(spark, root))
     loaded = extracts_io.load_all(spark, run)
     return notebook.run_all(loaded)
+
+
+# Combined reports and the SQL surface
+
+def driver_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["trips", "vehicles", "drivers", "ratings"])
+    return scorecards.driver_scorecard(t["trips"], t["vehicles"], t["drivers"], t["ratings"])
+
+
+def revenue_by_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
+    trips, vehicles = _tables(spark, root, "trips", "vehicles")
+    return scorecards.revenue_by_vehicle_type(trips, vehicles)
+
+
+def customer_value_report(spark: SparkSession, root: str) -> DataFrame:
+    trips, customers = _tables(spark, root, "trips", "customers")
+    return scorecards.customer_value_report(trips, customers, extracts.customer_spend(trips, customers))
+
+
+def monthly_operations_summary(spark: SparkSession, root: str) -> DataFrame:
+    trips, vehicles, ratings = _tables(spark, root, "trips", "vehicles", "ratings")
+    return scorecards.monthly_operations_summary(trips, vehicles, ratings)
+
+
+def register_sql_surface(spark: SparkSession, root: str) -> DataFrame:
+    return sql_surface.register_views(spark, load_tables(spark, root))
