@@ -35,6 +35,8 @@ from ridepulse.sources import snapshots
 from ridepulse.sources import tables as tables_mod
 from ridepulse.sources.tables import load_tables, read_table
 from ridepulse.sources.workspace import new_run_dir
+from ridepulse.streaming import changes as stream_changes
+from ridepulse.streaming import trips as stream_trips
 
 JULY_2026 = (dt.date(2026, 7, 1), dt.date(2026, 7, 31))
 
@@ -453,3 +455,32 @@ def monthly_operations_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def register_sql_surface(spark: SparkSession, root: str) -> DataFrame:
     return sql_surface.register_views(spark, load_tables(spark, root))
+
+
+# Streams (each run reads everything available, then stops)
+
+def stream_validate_trips(spark: SparkSession, root: str) -> DataFrame:
+    customers, vehicles = _tables(spark, root, "customers", "vehicles")
+    run = new_run_dir(spark, "stream_validate_trips")
+    stream_trips.validate_trips(spark, root, customers, vehicles, run, pattern="trips.parquet")
+    return stream_trips.clean_trips(spark, run)
+
+
+def stream_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    (vehicles,) = _tables(spark, root, "vehicles")
+    run = new_run_dir(spark, "stream_hourly_demand")
+    stream_trips.hourly_demand_stream(spark, root, vehicles, run, pattern="trips.parquet")
+    return stream_trips.current_hourly_demand(spark, run)
+
+
+def stream_fare_audit(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_fare_audit")
+    stream_changes.fare_audit_stream(spark, root, run, pattern="trip_changes.parquet")
+    return stream_changes.audit_log(spark, run)
+
+
+def stream_apply_trip_changes(spark: SparkSession, root: str) -> DataFrame:
+    (trips,) = _tables(spark, root, "trips")
+    run = new_run_dir(spark, "stream_apply_trip_changes")
+    stream_changes.upsert_changes_stream(spark, root, run, pattern="trip_changes.parquet")
+    return stream_changes.current_trips(spark, trips, run)
