@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.plans import (
     analyses,
+    approx,
     batches,
     changes,
     demand,
@@ -23,6 +24,7 @@ from ridepulse.plans import (
     fares,
     integrity,
     maintenance,
+    models,
     notebook,
     pricing,
     reports,
@@ -484,3 +486,34 @@ def stream_apply_trip_changes(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_apply_trip_changes")
     stream_changes.upsert_changes_stream(spark, root, run, pattern="trip_changes.parquet")
     return stream_changes.current_trips(spark, trips, run)
+
+
+# Approximate dashboards and models
+
+def approx_hourly_riders(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_hourly_riders(read_table(spark, root, "trips"))
+
+
+def approx_spend_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_spend_quartiles(customer_spend(spark, root))
+
+
+def approx_speed_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_speed_percentiles(trip_speeds(spark, root))
+
+
+def hourly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast the last two weeks' hourly demand; the model is saved in the run folder."""
+    run = new_run_dir(spark, "hourly_demand_forecast")
+    return models.hourly_demand_forecast(hourly_demand_filled(spark, root), f"{run}/model")
+
+
+def customer_segments_rfm(spark: SparkSession, root: str) -> DataFrame:
+    trips, customers = _tables(spark, root, "trips", "customers")
+    return models.customer_segments_rfm(trips, customers)
+
+
+def driver_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["trips", "vehicles", "drivers", "ratings"])
+    run = new_run_dir(spark, "driver_churn_model")
+    return models.driver_churn_model(t["trips"], t["vehicles"], t["drivers"], t["ratings"], f"{run}/model")
