@@ -386,6 +386,25 @@ def rekey_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 RAW_TABLES = ("drivers", "vehicles", "customers", "trips", "ratings", "fare_audit", "trip_changes")
 
+# Reference queries (DuckDB) for the counts the ingest and export jobs report.
+INGEST_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name})::BIGINT AS rows_read, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name}))::BIGINT AS rows_written, "
+    f"{len(SCHEMAS[name].fields)}::INTEGER AS columns"
+    for name in RAW_TABLES
+)
+
+EXPORT_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS extract_name, (SELECT count(*) FROM ({sql}))::BIGINT AS rows"
+    for name, sql in (
+        ("trips_by_hour", extracts.TRIPS_BY_HOUR_SQL),
+        ("driver_monthly_trips", extracts.DRIVER_MONTHLY_TRIPS_SQL),
+        ("customer_spend", extracts.CUSTOMER_SPEND_SQL),
+        ("trip_speeds", extracts.TRIP_SPEEDS_SQL),
+        ("hourly_demand", extracts.HOURLY_DEMAND_SQL),
+    )
+)
+
 
 def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Read the raw tables with their declared schemas (failing on a mismatch),

@@ -68,3 +68,11 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference query (DuckDB): rows as stored and declared column count per store table.
+
+TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows, {len(SCHEMAS[name].fields)}::INTEGER AS columns FROM {name}"
+    for name in STORE_TABLES
+)
