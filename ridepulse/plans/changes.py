@@ -20,8 +20,8 @@ MUTABLE = tuple(TRIP_IMAGE.fieldNames())
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """The feed with re-delivered copies (same change_id) counted once."""
-    return changes.dropDuplicates(["change_id"])
+    """The feed with re-delivered copies (exact repeats, same change_id) counted once."""
+    return changes.distinct()
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

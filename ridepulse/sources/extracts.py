@@ -38,15 +38,38 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def _quoted(c: str):
+    """The value as text in double quotes (inner quotes doubled); null stays null.
+
+    A value holding a line break or a control separator cannot be written by
+    this writer and fails the job instead of producing a malformed file.
+    """
+    text = F.col(c).cast("string")
+    checked = F.when(
+        text.rlike("[\\r\\n\\x00\\x01]"),
+        F.raise_error(F.concat(F.lit(f"extract column {c} holds a line break: "), text)),
+    ).otherwise(text)
+    return F.when(text.isNotNull(), F.concat(F.lit('"'), F.replace(checked, F.lit('"'), F.lit('""')), F.lit('"')))
+
+
 def write_extract(df: DataFrame, path: str) -> str:
-    """Write ``df`` as quoted CSV, replacing an earlier extract at ``path``."""
+    """Write ``df`` as quoted CSV, replacing an earlier extract at ``path``.
+
+    Each line is assembled here (values quoted with inner quotes doubled,
+    null as an empty field) into one column whose name is the quoted header
+    line; the CSV writer then only adds the header and line breaks, because
+    its delimiter never occurs in the text.
+    """
+    header = ",".join(f'"{c}"' for c in df.columns)
+    line = F.concat_ws(",", *[F.coalesce(_quoted(c), F.lit("")) for c in df.columns])
     (
-        df.write.mode("overwrite")
+        df.select(line.alias(header))
+        .write.mode("overwrite")
         .option("header", True)
-        .option("quoteAll", True)
+        .option("sep", "\u0001")
+        .option("quote", "")
+        .option("escape", "")
         .option("encoding", "UTF-8")
-        .option("nullValue", "")
-        .option("emptyValue", '""')
         .csv(path)
     )
     return path
@@ -59,8 +82,9 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
+        .option("quote", '"')
+        .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
         .csv(path)
     )
 

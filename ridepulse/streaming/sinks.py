@@ -41,7 +41,7 @@ def append_once(batch: DataFrame, batch_id: int, sink: str, key: str, date_col:
         earlier = prior.filter((F.col(BATCH) < batch_id) & F.col(date_col).isin(dates)).select(key)
         fresh = batch.join(earlier, key, "left_anti")
     fresh.write.mode("overwrite").partitionBy(date_col).parquet(f"{sink}/{BATCH}={batch_id}")
-    return spark.read.parquet(f"{sink}/{BATCH}={batch_id}")
+    return spark.read.schema(fresh.schema).parquet(f"{sink}/{BATCH}={batch_id}")
 
 
 def write_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
