@@ -1,9 +1,11 @@
 """Trip-level building blocks shared by the reports.
 
-The raw trips export repeats some rows exactly. Every job that counts or sums
-takes the distinct rows *after* filtering and projecting, so the dedup shuffle
-only carries the columns the job needs. Because repeats are exact copies, the
-distinct of a projection that includes ``trip_id`` has one row per trip.
+The raw trips export repeats some rows exactly (rows equal in ``trip_id`` are
+copies). Every job that counts or sums deduplicates *after* filtering and
+projecting, so the dedup shuffle only carries the columns the job needs. The
+dedup is keyed on ``trip_id`` alone: its output is then hash-partitioned by
+``trip_id``, and later joins on ``trip_id`` (ratings, the change feed) need
+no second shuffle of the trips.
 """
 
 from __future__ import annotations
@@ -19,7 +21,12 @@ def distinct_trips(trips: DataFrame, *cols: str, where: Column | None = None) ->
     if where is not None:
         trips = trips.filter(where)
     keep = ["trip_id"] + [c for c in cols if c != "trip_id"]
-    return trips.select(*keep).distinct()
+    return trips.select(*keep).dropDuplicates(["trip_id"])
+
+
+def distinct_trip_rows(trips: DataFrame) -> DataFrame:
+    """All columns, one row per trip (exact repeats counted once)."""
+    return trips.dropDuplicates(["trip_id"])
 
 
 def completed_trips(trips: DataFrame, *cols: str) -> DataFrame:

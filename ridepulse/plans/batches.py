@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.operators.ranking import global_row_number
-from ridepulse.operators.trips import completed_trips, vehicle_owners
+from ridepulse.operators.trips import completed_trips, distinct_trip_rows, vehicle_owners
 from ridepulse.plans.integrity import trip_rule_failures
 from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
 
@@ -26,7 +26,7 @@ def before(day: dt.date) -> Column:
 
 def split_by_start(trips: DataFrame, day: dt.date = SPLIT_DAY) -> tuple[DataFrame, DataFrame]:
     """(distinct trips starting before ``day``, distinct trips starting on or after it)."""
-    d = trips.distinct()
+    d = distinct_trip_rows(trips)
     return d.filter(before(day)), d.filter(~before(day))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.operators.trips import distinct_trip_rows
 from ridepulse.schema import TRIP_COLUMNS, TRIP_IMAGE
 
 APPLIED_OPS = ("update", "insert", "delete")
@@ -53,7 +54,7 @@ def merge_latest(trips: DataFrame, latest: DataFrame) -> DataFrame:
 
 def apply_trip_changes(trips: DataFrame, changes: DataFrame) -> DataFrame:
     """The trips snapshot after the whole feed (changes for unknown trips are ignored)."""
-    return merge_latest(trips.distinct(), latest_changes(distinct_changes(changes)))
+    return merge_latest(distinct_trip_rows(trips), latest_changes(distinct_changes(changes)))
 
 
 def rejected_changes(trips: DataFrame, changes: DataFrame) -> DataFrame:

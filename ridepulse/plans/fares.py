@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.operators.ranking import global_row_number
+from ridepulse.operators.trips import distinct_trip_rows
 from ridepulse.schema import COMPLETED, TRIP_COLUMNS
 
 RAISE_FACTOR = Decimal("1.10")
@@ -32,7 +33,7 @@ def adjusted_trips(trips: DataFrame, factor: Decimal = RAISE_FACTOR, where: Colu
     where = default_selection() if where is None else where
     factor_lit = F.lit(factor).cast("decimal(3,2)")
     return (
-        trips.distinct()
+        distinct_trip_rows(trips)
         .withColumn("selected", F.coalesce(where, F.lit(False)))
         .withColumn("old_final_fare", F.col("final_fare"))
         .withColumn(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridepulse.functions.text import fold_key
+from ridepulse.operators.trips import distinct_trip_rows
 from ridepulse.schema import (
     DRIVER_STATUSES,
     ROW_ID,
@@ -252,7 +253,7 @@ def trip_rule_failures(trips: DataFrame, customers: DataFrame, vehicles: DataFra
     Unknown references are found on the distinct customer and vehicle ids
     (orphan sets), which are then joined back to the trips.
     """
-    distinct = trips.distinct()
+    distinct = distinct_trip_rows(trips)
     unknown_c = orphans(distinct, "customer_id", customers, "customer_id").withColumn("_uc", F.lit(True))
     unknown_v = orphans(distinct, "vehicle_id", vehicles, "vehicle_id").withColumn("_uv", F.lit(True))
     joined = distinct.join(unknown_c, "customer_id", "left").join(unknown_v, "vehicle_id", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.plans.changes import distinct_changes, latest_changes, merge_latest
+from ridepulse.operators.trips import distinct_trip_rows
 from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
 from ridepulse.streaming.sinks import append_once, read_sink, run_to_end, write_batch
 
@@ -98,11 +99,11 @@ def current_trips(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFra
     """The trips table now: the starting snapshot merged with the latest upsert per trip."""
     ups = read_sink(spark, f"{out_dir}/upserts")
     if ups is None:
-        return base.distinct().select(*TRIP_COLUMNS)
+        return distinct_trip_rows(base).select(*TRIP_COLUMNS)
     latest = ups.groupBy("trip_id").agg(
         F.max_by("latest", F.struct("latest.changed_at", "latest.change_id")).alias("latest")
     )
-    return merge_latest(base.distinct(), latest)
+    return merge_latest(distinct_trip_rows(base), latest)
 
 
 # Reference query (DuckDB): the fare audit the stream must end with.
