@@ -1,6 +1,6 @@
 """Models over the demand and activity tables: an hourly demand forecast,
 RFM customer scores and a driver churn classifier, trained with Spark ML on
-features built by joins on period indexes (no per-row Python)."""
+features built by joins on period indexes and per-driver windows."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ import datetime as dt
 
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,19 +39,20 @@ def demand_features_by_lag(filled: DataFrame, lags=DEMAND_LAGS) -> DataFrame:
 def hourly_demand_forecast(filled: DataFrame, model_path: str, start: dt.date = FORECAST_START) -> DataFrame:
     """Forecast trips per hour from ``start`` on, training only on earlier hours.
 
-    Gradient-boosted trees on hour, weekday and lagged counts; the fitted
-    model is saved to ``model_path``. Predictions are clipped at zero.
+    A linear model on one indicator per (hour of day, weekday or weekend)
+    slot plus the counts 1, 2, 24 and 168 hours earlier; the fitted model is
+    saved to ``model_path``. Predictions are clipped at zero.
     """
-    feats = demand_features_by_lag(filled)
+    feats = demand_features_by_lag(filled).withColumn("slot", F.col("hour") * 2 + F.col("is_weekend"))
     lag_cols = [f"lag_{lag}" for lag in DEMAND_LAGS]
     cutoff = F.lit(start).cast("date")
-    train = feats.filter((F.col("date") < cutoff) & F.col("lag_168").isNotNull())
+    train = feats.filter((F.col("date") < cutoff) & F.col(f"lag_{max(DEMAND_LAGS)}").isNotNull())
     test = feats.filter(F.col("date") >= cutoff)
-    assembler = VectorAssembler(
-        inputCols=["hour", "day_of_week", "is_weekend", *lag_cols], outputCol="features", handleInvalid="keep"
-    )
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, stepSize=0.1, seed=7)
-    model = MLPipeline(stages=[assembler, gbt]).fit(train.withColumn("label", F.col("trips").cast("double")))
+    model = MLPipeline(stages=[
+        OneHotEncoder(inputCols=["slot"], outputCols=["slot_vec"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["slot_vec", *lag_cols], outputCol="features", handleInvalid="keep"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1),
+    ]).fit(train.withColumn("label", F.col("trips").cast("double")))
     model.write().overwrite().save(model_path)
     return (
         model.transform(test)

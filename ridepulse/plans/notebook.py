@@ -207,11 +207,31 @@ def speed_histogram(speeds: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
+def _kernel_sums(grid, h: float, chunk: int = 20_000):
+    """Per-partition Gaussian kernel sums on the grid (numpy, chunked rows)."""
+    import numpy as np
+    import pandas as pd
+
+    points = np.asarray(grid, dtype=float)
+
+    def run(batches):
+        acc = np.zeros(len(points))
+        for pdf in batches:
+            x = pdf["speed_kmh"].to_numpy(dtype=float)
+            for start in range(0, len(x), chunk):
+                c = x[start:start + chunk]
+                acc += np.exp(-0.5 * ((points[:, None] - c[None, :]) / h) ** 2).sum(axis=1)
+        yield pd.DataFrame({"point": np.arange(1, len(points) + 1, dtype="int32"), "s": acc})
+
+    return run
+
+
 def speed_density(speeds: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced speeds, Scott's bandwidth.
 
-    One aggregation pass computes all grid sums at once (one sum expression per
-    grid point, combined map-side), so no row is paired with the grid.
+    Each partition sums its rows' kernels on the grid with numpy and emits one
+    row per grid point; the partial sums are then added up by point, so the
+    work is linear in the rows and no row is paired with the grid in Spark.
     """
     spark = speeds.sparkSession
     s = speed_summary(speeds)
@@ -221,15 +241,18 @@ def speed_density(speeds: DataFrame, points: int = 200) -> DataFrame:
     n, lo, hi = s["n"], float(s["lo"]), float(s["hi"])
     h = s["std"] * n ** (-1 / 5)
     grid = [lo + k * (hi - lo) / (points - 1) for k in range(points)]
-    x = F.col("speed_kmh")
-    sums = speeds.filter(x.isNotNull()).agg(
-        *[F.sum(F.exp(-0.5 * F.pow((F.lit(g) - x) / F.lit(h), 2))).alias(f"k{i}") for i, g in enumerate(grid)]
-    )
     scale = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    pairs = F.array(*[F.struct(F.lit(i + 1).alias("point"), F.lit(g).alias("x"), F.col(f"k{i}").alias("s")) for i, g in enumerate(grid)])
+    sums = (
+        speeds.filter(F.col("speed_kmh").isNotNull())
+        .select("speed_kmh")
+        .mapInPandas(_kernel_sums(grid, h), "point int, s double")
+        .groupBy("point")
+        .agg(F.sum("s").alias("s"))
+    )
+    xs = spark.createDataFrame([(i + 1, g) for i, g in enumerate(grid)], "point int, x double")
     return (
-        sums.select(F.inline(pairs))
-        .select(F.col("point").cast("int"), "x", (F.col("s") * F.lit(scale)).alias("density"))
+        xs.join(sums, "point", "left")
+        .select("point", "x", (F.coalesce("s", F.lit(0.0)) * F.lit(scale)).alias("density"))
         .orderBy("point")
     )
 

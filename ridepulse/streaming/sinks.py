@@ -40,7 +40,10 @@ def append_once(batch: DataFrame, batch_id: int, sink: str, key: str, date_col:
         dates = [r[0] for r in batch.select(date_col).distinct().collect()]
         earlier = prior.filter((F.col(BATCH) < batch_id) & F.col(date_col).isin(dates)).select(key)
         fresh = batch.join(earlier, key, "left_anti")
-    fresh.write.mode("overwrite").partitionBy(date_col).parquet(f"{sink}/{BATCH}={batch_id}")
+    # Rebalance by date: few files per date, and AQE splits a date holding most of the batch.
+    fresh.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(
+        f"{sink}/{BATCH}={batch_id}"
+    )
     return spark.read.schema(fresh.schema).parquet(f"{sink}/{BATCH}={batch_id}")
 
 
