@@ -386,6 +386,10 @@ def rekey_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 RAW_TABLES = ("drivers", "vehicles", "customers", "trips", "ratings", "fare_audit", "trip_changes")
 
+# Curated copies are sorted by their time column within each file, so Parquet
+# row-group statistics let time-range filters skip most of a file.
+CURATED_SORT = {"trips": "start_ts", "ratings": "rated_at", "fare_audit": "changed_at", "trip_changes": "changed_at"}
+
 # Reference queries (DuckDB) for the counts the ingest and export jobs report.
 INGEST_RAW_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name})::BIGINT AS rows_read, "
@@ -413,7 +417,10 @@ def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in RAW_TABLES:
         raw = tables_mod.read_table_strict(spark, root, name)
-        snapshots.write_table(raw.distinct(), f"{run}/{name}")
+        curated_rows = raw.distinct()
+        if name in CURATED_SORT:
+            curated_rows = curated_rows.sortWithinPartitions(CURATED_SORT[name])
+        snapshots.write_table(curated_rows, f"{run}/{name}")
         curated = spark.read.schema(SCHEMAS[name]).parquet(f"{run}/{name}")
         read_n = raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("_k", F.lit(0))
         written_n = curated.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("_k", F.lit(0))

@@ -295,3 +295,20 @@ def test_trip_rules_name_each_failure(spark):
         3: ["required"],
         4: [],
     }
+
+
+def test_sql_surface_answers_like_the_jobs(spark):
+    from helpers import data_dir
+    from ridepulse.sources.tables import load_tables
+    from ridepulse.plans import sql_surface
+
+    tables = load_tables(spark, data_dir("sf0.001"))
+    listed = {(r["name"], r["kind"]) for r in sql_surface.register_views(spark, tables).collect()}
+    assert len(listed) == 10 and ("dynamic_fare", "function") in listed
+    assert spark.sql("SELECT dynamic_fare(10.00, 20, 1.50) AS f, dynamic_fare(0.01, 0, 1.50) AS g").first() == (
+        Decimal("36.00"), Decimal("7.53"))
+    via_sql = spark.sql("SELECT * FROM daily_revenue")
+    direct = reports.daily_revenue(tables["trips"])
+    assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, direct.collect()))
+    plan = spark.sql("SELECT dynamic_fare(distance_km, 3, 1.50) FROM trips")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
