@@ -36,7 +36,7 @@ from ridepulse.sources import extracts as extracts_io
 from ridepulse.sources import snapshots
 from ridepulse.sources import tables as tables_mod
 from ridepulse.sources.tables import load_tables, read_table
-from ridepulse.sources.workspace import new_run_dir
+from ridepulse.sources.workspace import materialize, new_run_dir
 from ridepulse.streaming import changes as stream_changes
 from ridepulse.streaming import trips as stream_trips
 
@@ -267,7 +267,7 @@ def quarantine_invalid_trips(spark: SparkSession, root: str) -> DataFrame:
     rules, to a quarantine table; return the clean table."""
     trips, customers, vehicles = _tables(spark, root, "trips", "customers", "vehicles")
     run = new_run_dir(spark, "quarantine_invalid_trips")
-    judged = integrity.trip_rule_failures(trips, customers, vehicles).checkpoint(eager=True)
+    judged = materialize(integrity.trip_rule_failures(trips, customers, vehicles))
     clean = judged.filter(F.size("failed_rules") == 0).select(*TRIP_COLUMNS)
     quarantined = judged.filter(F.size("failed_rules") > 0)
     snapshots.write_table(clean, f"{run}/clean_trips", "overwrite")
@@ -280,7 +280,7 @@ def append_trip_batch(spark: SparkSession, root: str) -> DataFrame:
     new ids only when no row breaks a rule; return the violations."""
     trips, customers, vehicles = _tables(spark, root, "trips", "customers", "vehicles")
     target, batch = batches.split_by_start(trips)
-    violations = batches.batch_violations(batch, customers, vehicles).checkpoint(eager=True)
+    violations = materialize(batches.batch_violations(batch, customers, vehicles))
     if violations.isEmpty():
         run = new_run_dir(spark, "append_trip_batch")
         appended = target.unionByName(batches.renumbered_batch(target, batch))
@@ -292,7 +292,7 @@ def append_trip_batch(spark: SparkSession, root: str) -> DataFrame:
 def adjust_fares(spark: SparkSession, root: str) -> DataFrame:
     """Write the trips snapshot with raised fares to a new folder; return old and new fares."""
     run = new_run_dir(spark, "adjust_fares")
-    adjusted = fares.adjusted_trips(read_table(spark, root, "trips")).checkpoint(eager=True)
+    adjusted = materialize(fares.adjusted_trips(read_table(spark, root, "trips")))
     snapshots.write_table(fares.snapshot_columns(adjusted), f"{run}/trips")
     snapshots.publish(spark, run, {"trips": [f"{run}/trips"]})
     return adjusted.select("trip_id", "old_final_fare", "final_fare")
@@ -306,7 +306,7 @@ def fare_adjustment_run(spark: SparkSession, root: str) -> DataFrame:
     and publish it together with the appended audit rows; return those rows."""
     trips, fare_audit = _tables(spark, root, "trips", "fare_audit")
     run = new_run_dir(spark, "fare_adjustment_run")
-    adjusted = fares.adjusted_trips(trips).checkpoint(eager=True)
+    adjusted = materialize(fares.adjusted_trips(trips))
     last_id = fare_audit.agg(F.max("audit_id")).first()[0] or 0
     audit = fares.audit_rows(fares.fare_adjustment_audit(adjusted), last_id, FARE_RUN_AT, fares.SYSTEM_USER)
     fares.validate_adjustment(adjusted)
@@ -351,7 +351,7 @@ def audit_count(spark: SparkSession, root: str) -> DataFrame:
 def delete_restrict(spark: SparkSession, root: str) -> DataFrame:
     """Purge inactive drivers unless referenced; nothing is written if any is blocked."""
     drivers, vehicles, ratings = _tables(spark, root, "drivers", "vehicles", "ratings")
-    report = maintenance.delete_restrict(drivers, vehicles, ratings).checkpoint(eager=True)
+    report = materialize(maintenance.delete_restrict(drivers, vehicles, ratings))
     if report.filter(~F.col("deletable")).isEmpty():
         run = new_run_dir(spark, "delete_restrict")
         snapshots.write_table(maintenance.drivers_without(drivers, report), f"{run}/drivers")
@@ -362,7 +362,7 @@ def delete_restrict(spark: SparkSession, root: str) -> DataFrame:
 def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Delete cancelled trips and their ratings; the fare audit stays as it is."""
     trips, ratings, fare_audit = _tables(spark, root, "trips", "ratings", "fare_audit")
-    report = maintenance.delete_cascade(trips, ratings, fare_audit).checkpoint(eager=True)
+    report = materialize(maintenance.delete_cascade(trips, ratings, fare_audit))
     run = new_run_dir(spark, "delete_cascade")
     snapshots.write_table(maintenance.without_trips(trips, report), f"{run}/trips")
     snapshots.write_table(maintenance.without_trips(ratings, report), f"{run}/ratings")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridepulse.sources.workspace import shared_dir
+from ridepulse.sources.workspace import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -28,10 +28,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
     The caller includes a unique tie-breaker in ``order``; ties would make the
     numbering depend on arrival order.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     tagged = df.orderBy(*order).withColumn("_rp_mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged)
     tagged = tagged.withColumn("_rp_part", F.shiftright("_rp_mid", _LOCAL_BITS)).withColumn(
         "_rp_pos", F.col("_rp_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )

@@ -183,15 +183,24 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows sharing a unique key value with another distinct row.
 
     Text keys compare folded (case, accents, trailing blanks ignored). Exact
-    repeated rows are one row. Keys shared by several rows are found by an
-    aggregation on the key; the rows are then recovered by a semi-join.
+    repeated rows are one row. A key value is shared when the smallest and
+    largest whole row under it differ, which is exact and is combined
+    map-side per key (no full-row dedup shuffle); the row ids are then
+    recovered with a semi-join on the narrow (key, id) projection.
     """
     parts = []
     for table, column in UNIQUE_KEYS:
-        rows = tables[table].distinct().withColumn("_k", _key_of(tables[table], column)).filter(F.col("_k").isNotNull())
-        shared = rows.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_k")
+        df = tables[table]
+        keyed = df.withColumn("_k", _key_of(df, column)).filter(F.col("_k").isNotNull())
+        whole = F.struct(*[F.col(c) for c in df.columns])
+        shared = (
+            keyed.groupBy("_k")
+            .agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+            .filter(F.col("_lo") != F.col("_hi"))
+            .select("_k")
+        )
         parts.append(
-            rows.join(shared, "_k", "left_semi").select(
+            keyed.select("_k", ROW_ID[table]).join(shared, "_k", "left_semi").select(
                 F.lit(table).alias("table_name"), F.lit(column).alias("key_name"), _row_id(table)
             )
         )

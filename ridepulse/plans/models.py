@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.columns import full_name, hour_index, month_label
 from ridepulse.operators.trips import completed_trips, vehicle_owners
 from ridepulse.plans.demand import SERVICE_PERIOD
+from ridepulse.sources.workspace import materialize
 
 FORECAST_START = dt.date(2026, 9, 17)
 DEMAND_LAGS = (1, 2, 24, 168)
@@ -44,6 +45,8 @@ def hourly_demand_forecast(filled: DataFrame, model_path: str, start: dt.date =
     saved to ``model_path``. Predictions are clipped at zero.
     """
     feats = demand_features_by_lag(filled).withColumn("slot", F.col("hour") * 2 + F.col("is_weekend"))
+    # One row per hour of the period: materialise once for fitting and scoring.
+    feats = materialize(feats)
     lag_cols = [f"lag_{lag}" for lag in DEMAND_LAGS]
     cutoff = F.lit(start).cast("date")
     train = feats.filter((F.col("date") < cutoff) & F.col(f"lag_{max(DEMAND_LAGS)}").isNotNull())
@@ -139,8 +142,9 @@ def driver_churn_model(
 
     Training pairs are (driver, month) with a following month in the data; the
     label is 1 when the driver stops or nearly stops: fewer than half as many
-    completed trips in the next calendar month (none at all included). Features: trips, revenue, mean rating, change on the previous
-    month and months active so far (a running count per driver). Only trips
+    completed trips in the next calendar month (none at all included).
+    Features: trips, revenue, mean rating, change on the previous month and
+    months active so far (a running count per driver). Only trips
     inside ``period`` count. Logistic regression, saved to ``model_path``.
     """
     lo = dt.datetime.combine(period[0], dt.time())
@@ -165,6 +169,8 @@ def driver_churn_model(
             F.when(F.coalesce(F.col("next_trips"), F.lit(0)) * 2 < F.col("trips"), 1.0).otherwise(0.0),
         )
     )
+    # One row per driver and month: materialise once for the several ML passes.
+    feats = materialize(feats)
     last = feats.agg(F.max("m_idx")).first()[0]
     train = feats.filter(F.col("m_idx") < last)
     score_rows = feats.filter(F.col("m_idx") == last)
@@ -172,7 +178,7 @@ def driver_churn_model(
     model = MLPipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
     ]).fit(train)
     model.write().overwrite().save(model_path)
     return model.transform(score_rows).select(

@@ -35,3 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` (eagerly, reliably) into the shared folder, cutting its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
