@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.plans.extracts import hourly_demand
+from ridepulse.operators.trips import mean_half_up
 from ridepulse.plans.integrity import trip_rule_failures
 from ridepulse.schema import COMPLETED, SCHEMAS, TRIP_COLUMNS
 from ridepulse.streaming.sinks import BATCH, append_once, read_sink, run_to_end, write_batch
@@ -59,33 +59,64 @@ def hourly_demand_stream(
 ):
     """Keep completed trips, mean fare and distinct drivers per date and hour current.
 
-    Each batch records its not-yet-seen completed trips, then recomputes only
-    the dates it touched from every trip seen so far and writes those hours
-    as the batch's version; later versions supersede earlier ones.
+    Per micro-batch: the completed trips no earlier batch has seen (their ids
+    are kept in ``seen``, narrow and partitioned by date) are reduced to
+    partial sums per (date, hour, driver) in ``partials``; the hours the batch
+    touched are then recomputed from the partials alone (a few rows per active
+    driver and hour, not the trips) and written as the batch's version of
+    those hours. Later versions supersede earlier ones.
     """
-    seen_sink = f"{out_dir}/seen"
-    result_sink = f"{out_dir}/result"
+    seen_sink, partial_sink, result_sink = f"{out_dir}/seen", f"{out_dir}/partials", f"{out_dir}/result"
+    owners = vehicles.select("vehicle_id", "driver_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = (
             batch.filter(F.col("status") == COMPLETED)
-            .select("trip_id", "vehicle_id", "start_ts", "final_fare", "status")
-            .distinct()
+            .select("trip_id", "vehicle_id", "start_ts", "final_fare")
+            .dropDuplicates(["trip_id"])
             .withColumn("start_date", F.to_date("start_ts"))
+            .persist()
         )
-        fresh = append_once(done, batch_id, seen_sink, "trip_id", "start_date")
-        dates = [r[0] for r in fresh.select("start_date").distinct().collect()]
-        if not dates:
+        try:
+            fresh_ids = append_once(done.select("trip_id", "start_date"), batch_id, seen_sink, "trip_id", "start_date")
+            fresh = done.join(fresh_ids.select("trip_id"), "trip_id", "left_semi")
+            partial = (
+                fresh.join(owners, "vehicle_id")
+                .groupBy(F.col("start_date").alias("date"), F.hour("start_ts").alias("hour"), "driver_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("final_fare").alias("fare_sum"),
+                     F.count("final_fare").alias("fare_n"))
+            )
+            write_batch(partial, batch_id, partial_sink)
+        finally:
+            done.unpersist()
+        touched = read_sink(spark, f"{partial_sink}/{BATCH}={batch_id}")
+        if touched is None:
             return
-        seen = read_sink(spark, seen_sink).filter(
-            (F.col(BATCH) <= batch_id) & F.col("start_date").isin(dates)
-        )
-        write_batch(hourly_demand(seen, vehicles), batch_id, result_sink)
+        hours = touched.select("date", "hour").distinct()
+        history = read_sink(spark, partial_sink).filter(F.col(BATCH) <= batch_id).join(hours, ["date", "hour"], "left_semi")
+        write_batch(hourly_from_partials(history), batch_id, result_sink)
 
     writer = trip_stream(spark, source, max_files, pattern).writeStream.foreachBatch(handle)
     return run_to_end(writer, f"{out_dir}/_checkpoint")
 
 
+def hourly_from_partials(partials: DataFrame) -> DataFrame:
+    """hourly_demand rows from (date, hour, driver) partial sums."""
+    return (
+        partials.groupBy("date", "hour")
+        .agg(
+            F.sum("n").alias("trips"),
+            F.sum("fare_sum").alias("fare_sum"),
+            F.sum("fare_n").alias("fare_n"),
+            F.count_distinct("driver_id").alias("distinct_drivers"),
+        )
+        .select(
+            "date", "hour", F.dayofweek("date").alias("day_of_week"), F.col("trips").cast("long").alias("trips"),
+            mean_half_up("fare_sum", "fare_n", 6).cast("decimal(12,6)").alias("avg_fare"), "distinct_drivers",
+        )
+    )
+
+
 def current_hourly_demand(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest version of every (date, hour) row."""
     versions = read_sink(spark, f"{out_dir}/result")
