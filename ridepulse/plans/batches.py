@@ -4,18 +4,15 @@ gate, and a repeatable sample of trips to rate."""
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.operators.ranking import global_row_number
 from ridepulse.operators.trips import completed_trips, distinct_trip_rows, vehicle_owners
+from ridepulse.plans import store
 from ridepulse.plans.integrity import trip_rule_failures
-from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
-
-# Values the store fills in for columns a batch leaves out.
-TRIP_DEFAULTS = {"status": "in_progress", "distance_km": Decimal("0.00")}
+from ridepulse.schema import TRIP_COLUMNS
 
 SPLIT_DAY = dt.date(2026, 9, 1)
 
@@ -32,12 +29,7 @@ def split_by_start(trips: DataFrame, day: dt.date = SPLIT_DAY) -> tuple[DataFram
 
 def with_defaults(batch: DataFrame) -> DataFrame:
     """Add any trips column the batch lacks: store defaults, else null."""
-    out = batch
-    for field in SCHEMAS["trips"].fields:
-        if field.name not in batch.columns:
-            default = TRIP_DEFAULTS.get(field.name)
-            out = out.withColumn(field.name, F.lit(default).cast(field.dataType))
-    return out
+    return store.with_defaults("trips", batch)
 
 
 def assign_ids(table: DataFrame, batch: DataFrame, order: list[Column]) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.plans.store import references
 from ridepulse.schema import CANCELLED
 
 REKEY_OFFSET = 1_000_000_000_000_000
@@ -23,16 +24,13 @@ def _refs(df: DataFrame, key: str, name: str) -> DataFrame:
 
 def delete_restrict(drivers: DataFrame, vehicles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Inactive drivers and the vehicle and rating rows still naming them."""
-    requested = drivers.filter(F.col("status") == "inactive").select("driver_id").distinct()
-    return (
-        requested.join(_refs(vehicles, "driver_id", "vehicle_refs"), "driver_id", "left")
-        .join(_refs(ratings, "driver_id", "rating_refs"), "driver_id", "left")
-        .select(
-            "driver_id",
-            F.coalesce("vehicle_refs", F.lit(0)).cast("long").alias("vehicle_refs"),
-            F.coalesce("rating_refs", F.lit(0)).cast("long").alias("rating_refs"),
-        )
-        .withColumn("deletable", (F.col("vehicle_refs") == 0) & (F.col("rating_refs") == 0))
+    requested = drivers.filter(F.col("status") == "inactive").select("driver_id")
+    report = references({"drivers": drivers, "vehicles": vehicles, "ratings": ratings}, "drivers", requested)
+    return report.select(
+        "driver_id",
+        F.col("vehicles_driver_id_refs").cast("long").alias("vehicle_refs"),
+        F.col("ratings_driver_id_refs").cast("long").alias("rating_refs"),
+        "deletable",
     )
 
 
