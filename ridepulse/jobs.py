@@ -29,6 +29,7 @@ from ridepulse.plans import (
     pricing,
     reports,
     scorecards,
+    service,
     sql_surface,
 )
 from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
@@ -543,3 +544,18 @@ def driver_churn_model(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root, ["trips", "vehicles", "drivers", "ratings"])
     run = new_run_dir(spark, "driver_churn_model")
     return models.driver_churn_model(t["trips"], t["vehicles"], t["drivers"], t["ratings"], f"{run}/model")
+
+
+# Service and revenue assurance
+
+def cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
+    return service.cancellation_rates(read_table(spark, root, "trips"))
+
+
+def fare_mismatch_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return service.fare_mismatch_by_month(read_table(spark, root, "trips"))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    trips, customers = _tables(spark, root, "trips", "customers")
+    return service.customer_cohorts(trips, customers)

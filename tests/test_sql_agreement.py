@@ -21,6 +21,7 @@ from ridepulse.plans import (
     pricing,
     reports,
     scorecards,
+    service,
     sql_surface,
 )
 from ridepulse.sources import tables
@@ -93,6 +94,9 @@ CASES = {
     "stream_hourly_demand": (jobs.stream_hourly_demand, extracts.HOURLY_DEMAND_SQL),
     "stream_fare_audit": (jobs.stream_fare_audit, stream_changes.STREAM_FARE_AUDIT_SQL),
     "stream_apply_trip_changes": (jobs.stream_apply_trip_changes, changes.APPLY_TRIP_CHANGES_SQL),
+    "cancellation_rates": (jobs.cancellation_rates, service.CANCELLATION_RATES_SQL),
+    "fare_mismatch_by_month": (jobs.fare_mismatch_by_month, service.FARE_MISMATCH_BY_MONTH_SQL),
+    "customer_cohorts": (jobs.customer_cohorts, service.CUSTOMER_COHORTS_SQL),
 }
 
 
