@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridepulse.sources.workspace import materialize
+
 
 def previous_row_value(df: DataFrame, order: str, value: str, block: Column, name: str) -> DataFrame:
     """Add ``name`` = ``value`` of the row just before in ``order`` (null on the first row).
@@ -19,7 +21,8 @@ def previous_row_value(df: DataFrame, order: str, value: str, block: Column, nam
     ``order`` must be unique. ``block`` must be monotone in ``order``
     (every row of an earlier block orders before every row of a later one).
     """
-    blocked = df.withColumn("_rp_block", block)
+    # Read twice below (the rows and the block tails): materialise once.
+    blocked = materialize(df.withColumn("_rp_block", block))
     inner = Window.partitionBy("_rp_block").orderBy(order)
     with_lag = blocked.withColumn(name, F.lag(value).over(inner)).withColumn(
         "_rp_first", F.row_number().over(inner) == 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.columns import hour_index
 from ridepulse.functions.sqltext import duck_mean
 from ridepulse.operators.ranking import global_row_number
+from ridepulse.sources.workspace import materialize
 
 
 def peak_hours(by_hour: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def vip_customers(spend: DataFrame, fraction_denominator: int = 4) -> DataFrame:
         [F.col("total_spend").desc_nulls_last(), F.col("customer_id").asc()],
         "row_num",
     )
-    n = spend.count()
+    n = numbered.agg(F.max("row_num")).first()[0] or 0
     return (
         numbered.filter(F.col("row_num") <= n // fraction_denominator)
         .select(
@@ -96,7 +97,8 @@ def demand_features(hourly: DataFrame) -> DataFrame:
 
     An equi-join on the hour index against the same rows shifted by one hour.
     """
-    keyed = hourly.withColumn("_h", hour_index("date", "hour"))
+    # One row per hour: materialise once, since both sides of the join read it.
+    keyed = materialize(hourly.withColumn("_h", hour_index("date", "hour")))
     prev = keyed.select((F.col("_h") + 1).alias("_h"), F.col("trips").alias("prev_hour_trips"))
     return (
         keyed.join(prev, "_h", "left")

@@ -20,6 +20,7 @@ from ridepulse.functions.sqltext import duck_mean
 from ridepulse.operators.quantiles import interpolated_quantiles
 from ridepulse.operators.sequence import previous_row_value
 from ridepulse.plans.analyses import peak_hours
+from ridepulse.sources.workspace import materialize
 
 QUARTILES = (1, 2, 3, 4)
 
@@ -78,7 +79,12 @@ def label_quartiles(spend: DataFrame, edges: list[Decimal | None]) -> DataFrame:
 
 
 def spend_quartiles(spend: DataFrame) -> DataFrame:
-    """Each spending customer's value quartile, 1 being the highest."""
+    """Each spending customer's value quartile, 1 being the highest.
+
+    The spend table (one row per customer) is read twice, for the edges and
+    for the labels, so it is materialised once.
+    """
+    spend = materialize(spend)
     return label_quartiles(spend, quartile_edges(spend))
 
 

@@ -16,6 +16,7 @@ from ridepulse.operators.trips import completed_trips, distinct_trips, mean_half
 from ridepulse.plans.analyses import VIP_CUSTOMERS_SQL, driver_activity_drop, vip_customers
 from ridepulse.plans.notebook import SPEND_QUARTILES_SQL, spend_quartiles
 from ridepulse.schema import CANCELLED, COMPLETED, TRIP_STATUSES
+from ridepulse.sources.workspace import materialize
 
 
 def _ratings_per_trip(ratings: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ def driver_scorecard(trips, vehicles, drivers, ratings) -> DataFrame:
             F.sum("score_n").alias("score_n"),
         )
     )
+    base = materialize(base)  # one row per driver and month, read twice
     drops = driver_activity_drop(base.select("driver_id", F.lit(None).cast("string").alias("full_name"), "month", "trips"))
     flags = drops.select("driver_id", "month", F.lit(True).alias("_drop"))
     return base.join(flags, ["driver_id", "month"], "left").select(
@@ -83,6 +85,7 @@ def revenue_by_vehicle_type(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def customer_value_report(trips: DataFrame, customers: DataFrame, spend: DataFrame) -> DataFrame:
     """Every spending customer: spend, completed trips, rank-based VIP flag and value quartile."""
+    spend = materialize(spend)  # one row per customer, read three times
     counts = completed_trips(trips, "customer_id").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("completed_trips")
     )
