@@ -418,7 +418,7 @@ def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in RAW_TABLES:
         raw = tables_mod.read_table_strict(spark, root, name)
-        curated_rows = raw.distinct()
+        curated_rows = raw.distinct().hint("rebalance")
         if name in CURATED_SORT:
             curated_rows = curated_rows.sortWithinPartitions(CURATED_SORT[name])
         snapshots.write_table(curated_rows, f"{run}/{name}")

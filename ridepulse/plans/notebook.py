@@ -149,9 +149,9 @@ def _above(threshold) -> "F.Column":
     return F.coalesce(F.col("speed_kmh") > F.lit(float(threshold)), F.lit(False))
 
 
-def speed_stats(speeds: DataFrame, k: int = 2) -> DataFrame:
+def speed_stats(speeds: DataFrame, k: int = 2, summary: dict | None = None) -> DataFrame:
     """One row: mean, sample σ, threshold = mean + kσ and the count above it."""
-    s = speed_summary(speeds, k)
+    s = summary or speed_summary(speeds, k)
     return speeds.agg(F.count_if(_above(s["threshold"])).alias("outliers")).select(
         F.lit(s["mean"]).cast("double").alias("mean_speed"),
         F.lit(s["std"]).cast("double").alias("std_speed"),
@@ -160,19 +160,19 @@ def speed_stats(speeds: DataFrame, k: int = 2) -> DataFrame:
     )
 
 
-def speed_outliers_sample(speeds: DataFrame, k: int = 2) -> DataFrame:
+def speed_outliers_sample(speeds: DataFrame, k: int = 2, summary: dict | None = None) -> DataFrame:
     """Trips above the sample-σ threshold."""
-    s = speed_summary(speeds, k)
+    s = summary or speed_summary(speeds, k)
     return speeds.filter(_above(s["threshold"])).select("trip_id", "distance_km", "duration_min", "speed_kmh")
 
 
-def flag_speed_outliers(speeds: DataFrame, k: int = 2) -> DataFrame:
+def flag_speed_outliers(speeds: DataFrame, k: int = 2, summary: dict | None = None) -> DataFrame:
     """Every trip's duration and distance with an outlier flag."""
-    s = speed_summary(speeds, k)
+    s = summary or speed_summary(speeds, k)
     return speeds.select("trip_id", "duration_min", "distance_km", _above(s["threshold"]).alias("is_outlier"))
 
 
-def speed_histogram(speeds: DataFrame, bins: int = 50) -> DataFrame:
+def speed_histogram(speeds: DataFrame, bins: int = 50, summary: dict | None = None) -> DataFrame:
     """``bins`` equal-width bins from the minimum to the maximum speed.
 
     Bin b holds [lo + (b-1)w, lo + bw); the last bin also holds the maximum.
@@ -181,7 +181,7 @@ def speed_histogram(speeds: DataFrame, bins: int = 50) -> DataFrame:
     """
     spark = speeds.sparkSession
     measured = speeds.filter(F.col("speed_kmh").isNotNull())
-    s = speed_summary(speeds)
+    s = summary or speed_summary(speeds)
     if not s["n"]:
         return spark.createDataFrame([], "bin int, bin_low double, bin_high double, trips bigint")
     lo, hi = float(s["lo"]), float(s["hi"])
@@ -232,7 +232,7 @@ def _kernel_sums(grid, h: float, chunk: int = 20_000):
     return run
 
 
-def speed_density(speeds: DataFrame, points: int = 200) -> DataFrame:
+def speed_density(speeds: DataFrame, points: int = 200, summary: dict | None = None) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced speeds, Scott's bandwidth.
 
     Each partition sums its rows' kernels on the grid with numpy and emits one
@@ -240,7 +240,7 @@ def speed_density(speeds: DataFrame, points: int = 200) -> DataFrame:
     work is linear in the rows and no row is paired with the grid in Spark.
     """
     spark = speeds.sparkSession
-    s = speed_summary(speeds)
+    s = summary or speed_summary(speeds)
     empty = spark.createDataFrame([], "point int, x double, density double")
     if not s["n"] or s["n"] < 2 or not s["std"]:
         return empty
@@ -465,25 +465,28 @@ DEMAND_FIRST_WEEK_SQL = f"SELECT * FROM ({_OBSERVED_FEATURES}) ORDER BY date, ho
 def run_all(extracts: dict[str, DataFrame]) -> DataFrame:
     """Every notebook analysis on the loaded extracts; one row per analysis
     table with its row count."""
-    monthly = extracts["driver_monthly_trips"]
-    spend = extracts["customer_spend"]
-    speeds = extracts["trip_speeds"]
+    # Parse each CSV extract once; every analysis then reads the checkpoint.
+    loaded = {name: materialize(df) for name, df in extracts.items()}
+    monthly = loaded["driver_monthly_trips"]
+    spend = loaded["customer_spend"]
+    speeds = loaded["trip_speeds"]
+    summary = speed_summary(speeds)
     drops = activity_drop_observed(monthly)
     labelled = spend_quartiles(spend)
-    observed = demand_features_observed(extracts["hourly_demand"])
+    observed = demand_features_observed(loaded["hourly_demand"])
     tables = {
-        "top_hours": top_hours(peak_hours(extracts["trips_by_hour"])),
+        "top_hours": top_hours(peak_hours(loaded["trips_by_hour"])),
         "activity_drop_observed": drops,
         "dropping_driver_history": dropping_driver_history(monthly, drops),
         "spend_quartiles": labelled,
         "quartile_shares": quartile_shares(labelled),
         "vip_by_quartile": vip_by_quartile(labelled),
         "quartile_mean_spend": quartile_mean_spend(labelled),
-        "speed_stats": speed_stats(speeds),
-        "speed_outliers_sample": speed_outliers_sample(speeds),
-        "speed_histogram": speed_histogram(speeds),
-        "speed_density": speed_density(speeds),
-        "flag_speed_outliers": flag_speed_outliers(speeds),
+        "speed_stats": speed_stats(speeds, summary=summary),
+        "speed_outliers_sample": speed_outliers_sample(speeds, summary=summary),
+        "speed_histogram": speed_histogram(speeds, summary=summary),
+        "speed_density": speed_density(speeds, summary=summary),
+        "flag_speed_outliers": flag_speed_outliers(speeds, summary=summary),
         "demand_features_observed": observed,
         "demand_first_week": demand_first_week(observed),
     }

@@ -38,18 +38,20 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def _quoted(c: str):
+def _quoted(df: DataFrame, c: str):
     """The value as text in double quotes (inner quotes doubled); null stays null.
 
-    A value holding a line break or a control separator cannot be written by
-    this writer and fails the job instead of producing a malformed file.
+    A text value holding a line break or a control separator cannot be
+    written by this writer and fails the job instead of producing a malformed
+    file. Other types never hold quotes or line breaks.
     """
     text = F.col(c).cast("string")
-    checked = F.when(
-        text.rlike("[\\r\\n\\x00\\x01]"),
-        F.raise_error(F.concat(F.lit(f"extract column {c} holds a line break: "), text)),
-    ).otherwise(text)
-    return F.when(text.isNotNull(), F.concat(F.lit('"'), F.replace(checked, F.lit('"'), F.lit('""')), F.lit('"')))
+    if isinstance(df.schema[c].dataType, T.StringType):
+        text = F.when(
+            text.rlike("[\\r\\n\\x00\\x01]"),
+            F.raise_error(F.concat(F.lit(f"extract column {c} holds a line break: "), text)),
+        ).otherwise(F.replace(text, F.lit('"'), F.lit('""')))
+    return F.when(F.col(c).isNotNull(), F.concat(F.lit('"'), text, F.lit('"')))
 
 
 def write_extract(df: DataFrame, path: str) -> str:
@@ -61,9 +63,10 @@ def write_extract(df: DataFrame, path: str) -> str:
     its delimiter never occurs in the text.
     """
     header = ",".join(f'"{c}"' for c in df.columns)
-    line = F.concat_ws(",", *[F.coalesce(_quoted(c), F.lit("")) for c in df.columns])
+    line = F.concat_ws(",", *[F.coalesce(_quoted(df, c), F.lit("")) for c in df.columns])
     (
         df.select(line.alias(header))
+        .hint("rebalance")  # output files of the advisory size, whatever the input partitioning
         .write.mode("overwrite")
         .option("header", True)
         .option("sep", "\u0001")
