@@ -552,6 +552,15 @@ def cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
     return service.cancellation_rates(read_table(spark, root, "trips"))
 
 
+def cancellation_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return service.cancellation_hotspots(read_table(spark, root, "trips"))
+
+
+def driver_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    trips, vehicles = _tables(spark, root, "trips", "vehicles")
+    return service.driver_utilisation(trips, vehicles)
+
+
 def fare_mismatch_by_month(spark: SparkSession, root: str) -> DataFrame:
     return service.fare_mismatch_by_month(read_table(spark, root, "trips"))
 

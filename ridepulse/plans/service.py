@@ -1,24 +1,29 @@
-"""Service and revenue assurance reports: where cancellations concentrate,
-which fares depart from the tariff, and how monthly customer cohorts return."""
+"""Service and revenue assurance reports: where and when cancellations
+concentrate, which fares depart from the tariff, how monthly customer cohorts
+return, and how much of each week a driver spends on trips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions.columns import metered_fare, month_label
-from ridepulse.operators.trips import completed_trips, distinct_trips
+from ridepulse.functions.columns import metered_fare, month_label, whole_minutes
+from ridepulse.operators.trips import completed_trips, distinct_trips, vehicle_owners
 from ridepulse.plans.demand import NORMAL_HOURS, PEAK_HOURS, _in_ranges
 from ridepulse.schema import CANCELLED, COMPLETED
 
 
+def _hour_band(ts: str = "start_ts"):
+    h = F.hour(ts)
+    return F.when(_in_ranges(h, PEAK_HOURS), "peak").when(_in_ranges(h, NORMAL_HOURS), "normal").otherwise("off_peak")
+
+
 def cancellation_rates(trips: DataFrame) -> DataFrame:
     """Per (weekday/weekend, hour band): finished bookings (completed or
     cancelled), cancellations and the cancelled share."""
     t = distinct_trips(trips, "start_ts", "status", where=F.col("status").isin(COMPLETED, CANCELLED))
-    h = F.hour("start_ts")
     day_type = F.when(F.dayofweek("start_ts").isin(1, 7), "weekend").otherwise("weekday")
-    band = F.when(_in_ranges(h, PEAK_HOURS), "peak").when(_in_ranges(h, NORMAL_HOURS), "normal").otherwise("off_peak")
+    band = _hour_band()
     return (
         t.groupBy(day_type.alias("day_type"), band.alias("band"))
         .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("status") == CANCELLED).alias("cancelled"))
@@ -26,6 +31,70 @@ def cancellation_rates(trips: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_hotspots(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Per origin grid cell and hour band: finished bookings, cancellations and
+    the cancelled share, most cancellations first.
+
+    A cell is the square of ``1 / cells_per_degree`` degrees whose south-west
+    corner is the origin rounded down (0.01 degrees is about 1.1 km). Trips
+    without an origin, or with the (0, 0) placeholder, are left out. The
+    aggregation combines map-side, so a cell holding a large share of the
+    trips is a handful of partial rows per task.
+    """
+    known = (
+        F.col("status").isin(COMPLETED, CANCELLED)
+        & F.col("origin_lat").isNotNull()
+        & F.col("origin_lon").isNotNull()
+        & ~((F.col("origin_lat") == 0) & (F.col("origin_lon") == 0))
+    )
+    t = distinct_trips(trips, "start_ts", "status", "origin_lat", "origin_lon", where=known)
+    size = F.lit(cells_per_degree)
+
+    def corner(c: str):
+        return (F.floor(F.col(c) * size) / size).cast("decimal(12,6)")
+
+    return (
+        t.groupBy(corner("origin_lat").alias("cell_lat"), corner("origin_lon").alias("cell_lon"), _hour_band().alias("band"))
+        .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("status") == CANCELLED).alias("cancelled"))
+        .withColumn("cancel_rate", F.col("cancelled").cast("double") / F.col("bookings"))
+        .orderBy(F.col("cancelled").desc(), "cell_lat", "cell_lon", "band")
+    )
+
+
+def driver_utilisation(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per driver and week (starting Monday): completed trips, clock hours with
+    at least one trip start, their share of the week's 168 hours, and whole
+    minutes spent on trips that have a later end.
+
+    A driver is the owner of the trip's vehicle; each distinct (vehicle, owner)
+    pair counts once. Trips are first reduced per (vehicle, clock hour), so a
+    busy driver is at most one row per vehicle and hour before the join, and
+    the per-hour rows of a driver then collapse to one row per hour and week.
+    """
+    t = completed_trips(trips, "vehicle_id", "start_ts", "end_ts")
+    minutes = F.when(F.col("end_ts") > F.col("start_ts"), whole_minutes()).otherwise(F.lit(0))
+    per_vehicle_hour = t.groupBy("vehicle_id", F.date_trunc("hour", "start_ts").alias("slot")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(minutes).alias("minutes")
+    )
+    owners = vehicle_owners(vehicles).filter(F.col("driver_id").isNotNull()).distinct()
+    per_driver_hour = (
+        per_vehicle_hour.join(owners, "vehicle_id")
+        .groupBy("driver_id", "slot")
+        .agg(F.sum("trips").alias("trips"), F.sum("minutes").alias("minutes"))
+    )
+    return (
+        per_driver_hour.groupBy("driver_id", F.date_trunc("week", "slot").cast("date").alias("week_start"))
+        .agg(
+            F.sum("trips").cast("long").alias("completed_trips"),
+            F.count(F.lit(1)).alias("active_hours"),
+            F.sum("minutes").cast("long").alias("trip_minutes"),
+        )
+        .withColumn("active_hour_share", F.col("active_hours").cast("double") / F.lit(168.0))
+        .select("driver_id", "week_start", "completed_trips", "active_hours", "active_hour_share", "trip_minutes")
+        .orderBy("driver_id", "week_start")
+    )
+
+
 def fare_mismatch_by_month(trips: DataFrame) -> DataFrame:
     """Per month: completed trips whose stored fare and metered fare are both
     known, how many differ, their share, and the total stored-minus-metered gap."""
@@ -87,6 +156,39 @@ FROM (SELECT DISTINCT trip_id, start_ts, status FROM trips WHERE status IN ('com
 GROUP BY 1, 2
 """
 
+CANCELLATION_HOTSPOTS_SQL = """
+SELECT (floor(origin_lat * 100) / 100)::DECIMAL(12,6) AS cell_lat,
+       (floor(origin_lon * 100) / 100)::DECIMAL(12,6) AS cell_lon,
+       CASE WHEN hour(start_ts) BETWEEN 7 AND 9 OR hour(start_ts) BETWEEN 17 AND 19 THEN 'peak'
+            WHEN hour(start_ts) BETWEEN 10 AND 16 OR hour(start_ts) BETWEEN 20 AND 22 THEN 'normal'
+            ELSE 'off_peak' END AS band,
+       count(*)::BIGINT AS bookings,
+       count(*) FILTER (WHERE status = 'cancelled')::BIGINT AS cancelled,
+       (count(*) FILTER (WHERE status = 'cancelled'))::DOUBLE / count(*) AS cancel_rate
+FROM (SELECT DISTINCT trip_id, start_ts, status, origin_lat, origin_lon FROM trips
+      WHERE status IN ('completed', 'cancelled') AND origin_lat IS NOT NULL AND origin_lon IS NOT NULL
+        AND NOT (origin_lat = 0 AND origin_lon = 0))
+GROUP BY 1, 2, 3
+ORDER BY cancelled DESC, cell_lat, cell_lon, band
+"""
+
+DRIVER_UTILISATION_SQL = """
+WITH t AS (
+  SELECT DISTINCT trip_id, vehicle_id, start_ts, end_ts FROM trips WHERE status = 'completed'
+),
+o AS (SELECT DISTINCT vehicle_id, driver_id FROM vehicles WHERE driver_id IS NOT NULL),
+h AS (
+  SELECT o.driver_id, date_trunc('hour', t.start_ts) AS slot, count(*) AS trips,
+         sum(CASE WHEN t.end_ts > t.start_ts THEN date_sub('minute', t.start_ts, t.end_ts) ELSE 0 END) AS minutes
+  FROM t JOIN o USING (vehicle_id)
+  GROUP BY 1, 2
+)
+SELECT driver_id, date_trunc('week', slot)::DATE AS week_start, sum(trips)::BIGINT AS completed_trips,
+       count(*)::BIGINT AS active_hours, count(*)::DOUBLE / 168.0 AS active_hour_share,
+       sum(minutes)::BIGINT AS trip_minutes
+FROM h GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 FARE_MISMATCH_BY_MONTH_SQL = """
 WITH p AS (
   SELECT start_ts, final_fare,

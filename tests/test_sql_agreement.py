@@ -95,6 +95,8 @@ CASES = {
     "stream_fare_audit": (jobs.stream_fare_audit, stream_changes.STREAM_FARE_AUDIT_SQL),
     "stream_apply_trip_changes": (jobs.stream_apply_trip_changes, changes.APPLY_TRIP_CHANGES_SQL),
     "cancellation_rates": (jobs.cancellation_rates, service.CANCELLATION_RATES_SQL),
+    "cancellation_hotspots": (jobs.cancellation_hotspots, service.CANCELLATION_HOTSPOTS_SQL),
+    "driver_utilisation": (jobs.driver_utilisation, service.DRIVER_UTILISATION_SQL),
     "fare_mismatch_by_month": (jobs.fare_mismatch_by_month, service.FARE_MISMATCH_BY_MONTH_SQL),
     "customer_cohorts": (jobs.customer_cohorts, service.CUSTOMER_COHORTS_SQL),
 }
