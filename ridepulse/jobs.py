@@ -561,6 +561,10 @@ def driver_utilisation(spark: SparkSession, root: str) -> DataFrame:
     return service.driver_utilisation(trips, vehicles)
 
 
+def rating_comment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return service.rating_comment_summary(read_table(spark, root, "ratings"))
+
+
 def fare_mismatch_by_month(spark: SparkSession, root: str) -> DataFrame:
     return service.fare_mismatch_by_month(read_table(spark, root, "trips"))
 

@@ -1,6 +1,7 @@
 """Service and revenue assurance reports: where and when cancellations
 concentrate, which fares depart from the tariff, how monthly customer cohorts
-return, and how much of each week a driver spends on trips."""
+return, how much of each week a driver spends on trips, and what riders write
+with each score."""
 
 from __future__ import annotations
 
@@ -95,6 +96,43 @@ def driver_utilisation(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
+# Any run of whitespace or Unicode separator (including the no-break space)
+# separates words in a rating comment.
+WORD_BREAK = "[\\t\\n\\x0B\\f\\r\\p{Z}]+"
+
+
+def rating_comment_summary(ratings: DataFrame) -> DataFrame:
+    """Per score band ("1" to "5", or "invalid" for a missing or out-of-range
+    score): ratings, ratings with a non-blank comment, their share, and the
+    mean and longest comment in characters and the mean in words.
+
+    Exact repeats of a rating row count once. Whole comments are measured;
+    blank ones (only separators) count as no comment. Every measure is a sum,
+    count or maximum, so each task combines its rows before the shuffle and a
+    band holding most of the ratings costs no more than the others.
+    """
+    rows = ratings.select("rating_id", "score", "comment").distinct()
+    text = F.trim(F.regexp_replace("comment", WORD_BREAK, " "))
+    has_comment = F.coalesce(F.char_length(text) > 0, F.lit(False))
+    chars = F.when(has_comment, F.char_length("comment"))
+    words = F.when(has_comment, F.size(F.split(text, " ")))
+    band = F.when(F.col("score").between(1, 5), F.col("score").cast("string")).otherwise(F.lit("invalid"))
+    return (
+        rows.groupBy(band.alias("score_band"))
+        .agg(
+            F.count(F.lit(1)).alias("ratings"),
+            F.count_if(has_comment).alias("comments"),
+            F.avg(chars).alias("avg_comment_chars"),
+            F.max(chars).alias("max_comment_chars"),
+            F.avg(words).alias("avg_comment_words"),
+        )
+        .withColumn("comment_share", F.col("comments").cast("double") / F.col("ratings"))
+        .select("score_band", "ratings", "comments", "comment_share",
+                "avg_comment_chars", "max_comment_chars", "avg_comment_words")
+        .orderBy("score_band")
+    )
+
+
 def fare_mismatch_by_month(trips: DataFrame) -> DataFrame:
     """Per month: completed trips whose stored fare and metered fare are both
     known, how many differ, their share, and the total stored-minus-metered gap."""
@@ -189,6 +227,24 @@ SELECT driver_id, date_trunc('week', slot)::DATE AS week_start, sum(trips)::BIGI
 FROM h GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+RATING_COMMENT_SUMMARY_SQL = r"""
+WITH r AS (
+  SELECT score, comment, trim(regexp_replace(comment, '[\t\n\x0B\f\r\p{Z}]+', ' ', 'g')) AS text
+  FROM (SELECT DISTINCT rating_id, score, comment FROM ratings)
+),
+m AS (
+  SELECT CASE WHEN score BETWEEN 1 AND 5 THEN score::VARCHAR ELSE 'invalid' END AS score_band,
+         coalesce(length(text) > 0, false) AS has_comment, comment, text
+  FROM r
+)
+SELECT score_band, count(*)::BIGINT AS ratings, count(*) FILTER (WHERE has_comment)::BIGINT AS comments,
+       (count(*) FILTER (WHERE has_comment))::DOUBLE / count(*) AS comment_share,
+       avg(length(comment)) FILTER (WHERE has_comment) AS avg_comment_chars,
+       max(length(comment)) FILTER (WHERE has_comment)::INTEGER AS max_comment_chars,
+       avg(len(string_split(text, ' '))) FILTER (WHERE has_comment) AS avg_comment_words
+FROM m GROUP BY 1 ORDER BY 1
+"""
+
 FARE_MISMATCH_BY_MONTH_SQL = """
 WITH p AS (
   SELECT start_ts, final_fare,

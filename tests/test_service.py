@@ -59,3 +59,28 @@ def test_utilisation_counts_driver_hours_across_vehicles(spark):
         (7, dt.date(2026, 7, 6), 5, 4, 4 / 168, 30 + 10 + 20),
         (7, dt.date(2026, 7, 13), 1, 1, 1 / 168, 10),
     ]
+
+
+def test_comment_summary_bands_blank_comments_and_separators(spark):
+    from ridepulse.schema import SCHEMAS
+
+    at = dt.datetime(2026, 7, 1, 12, 0)
+    long_text = "ruta " * 20_000
+    short = "great driver  🙂"
+    rows = [
+        (1, 1, 1, 1, 5, "great driver  🙂", at),
+        # an exact repeat counts once
+        (1, 1, 1, 1, 5, "great driver  🙂", at),
+        (2, 2, 1, 1, 5, "  \t ", at),
+        (3, 3, 1, 1, 5, None, at),
+        (4, 4, 1, 1, 1, long_text, at),
+        (5, 5, 1, 1, None, "sin nota", at),
+        (6, 6, 1, 1, 9, None, at),
+    ]
+    df = spark.createDataFrame(rows, SCHEMAS["ratings"])
+    got = {r["score_band"]: tuple(r)[1:] for r in service.rating_comment_summary(df).collect()}
+    assert got == {
+        "1": (1, 1, 1.0, float(len(long_text)), len(long_text), 20_000.0),
+        "5": (3, 1, 1 / 3, float(len(short)), len(short), 3.0),
+        "invalid": (2, 1, 0.5, 8.0, 8, 2.0),
+    }
