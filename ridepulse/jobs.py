@@ -423,10 +423,13 @@ def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
             curated_rows = curated_rows.sortWithinPartitions(CURATED_SORT[name])
         snapshots.write_table(curated_rows, f"{run}/{name}")
         curated = spark.read.schema(SCHEMAS[name]).parquet(f"{run}/{name}")
-        read_n = raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("_k", F.lit(0))
-        written_n = curated.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("_k", F.lit(0))
+        # Both counts in one aggregate over the tagged union: no join of the two totals.
+        tagged = raw.select(F.lit(True).alias("_read")).unionByName(curated.select(F.lit(False).alias("_read")))
         parts.append(
-            read_n.join(written_n, "_k").select(
+            tagged.agg(
+                F.count_if(F.col("_read")).alias("rows_read"),
+                F.count_if(~F.col("_read")).alias("rows_written"),
+            ).select(
                 F.lit(name).alias("table_name"), "rows_read", "rows_written",
                 F.lit(len(raw.columns)).cast("int").alias("columns"),
             )
