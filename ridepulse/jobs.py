@@ -564,6 +564,10 @@ def driver_utilisation(spark: SparkSession, root: str) -> DataFrame:
     return service.driver_utilisation(trips, vehicles)
 
 
+def fare_per_km_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
+    return service.fare_per_km_by_distance_band(read_table(spark, root, "trips"))
+
+
 def rating_comment_summary(spark: SparkSession, root: str) -> DataFrame:
     return service.rating_comment_summary(read_table(spark, root, "ratings"))
 

@@ -96,6 +96,51 @@ def driver_utilisation(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
+# Lower edges, in km, of the distance bands for fare-per-km reporting.
+DISTANCE_BAND_EDGES = (0, 2, 5, 10, 20)
+
+
+def fare_per_km_by_distance_band(trips: DataFrame, edges=DISTANCE_BAND_EDGES) -> DataFrame:
+    """Per distance band: completed trips, the priced ones (distance and final
+    fare both known), their summed distance and fare, fare per km and mean fare.
+
+    A band holds distances from its lower edge up to the next edge; the last
+    band is open. Trips without a distance, or with a negative one, form the
+    "unknown" band. Sums are combined map-side per band, so a band holding
+    most trips adds no skew.
+    """
+    t = completed_trips(trips, "distance_km", "final_fare")
+    km = F.col("distance_km")
+    low = F.lit(None).cast("int")
+    for e in edges:
+        low = F.when(km >= e, F.lit(e)).otherwise(low)
+    labels = {e: (f"{e}-{n}" if n is not None else f"{e}+") for e, n in zip(edges, list(edges[1:]) + [None])}
+    label = F.lit("unknown")
+    for e, text in labels.items():
+        label = F.when(F.col("band_low_km") == e, F.lit(text)).otherwise(label)
+    priced = km.isNotNull() & F.col("final_fare").isNotNull()
+    return (
+        t.groupBy(low.alias("band_low_km"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(priced).alias("priced_trips"),
+            F.sum(F.when(priced, km)).cast("decimal(18,2)").alias("total_km"),
+            F.sum(F.when(priced, F.col("final_fare"))).cast("decimal(18,2)").alias("total_fare"),
+        )
+        .select(
+            label.alias("distance_band"),
+            "band_low_km",
+            "trips",
+            "priced_trips",
+            "total_km",
+            "total_fare",
+            (F.col("total_fare").cast("double") / F.nullif(F.col("total_km").cast("double"), F.lit(0.0))).alias("fare_per_km"),
+            (F.col("total_fare").cast("double") / F.nullif(F.col("priced_trips"), F.lit(0))).alias("avg_fare"),
+        )
+        .orderBy(F.col("band_low_km").asc_nulls_last())
+    )
+
+
 # Any run of whitespace or Unicode separator (including the no-break space)
 # separates words in a rating comment.
 WORD_BREAK = "[\\t\\n\\x0B\\f\\r\\p{Z}]+"
@@ -227,6 +272,28 @@ SELECT driver_id, date_trunc('week', slot)::DATE AS week_start, sum(trips)::BIGI
 FROM h GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+FARE_PER_KM_BY_DISTANCE_BAND_SQL = """
+WITH t AS (
+  SELECT distance_km AS km, final_fare,
+         CASE WHEN distance_km >= 20 THEN 20 WHEN distance_km >= 10 THEN 10 WHEN distance_km >= 5 THEN 5
+              WHEN distance_km >= 2 THEN 2 WHEN distance_km >= 0 THEN 0 END AS band_low_km,
+         distance_km IS NOT NULL AND final_fare IS NOT NULL AS priced
+  FROM (SELECT DISTINCT trip_id, distance_km, final_fare FROM trips WHERE status = 'completed')
+),
+g AS (
+  SELECT band_low_km, count(*)::BIGINT AS trips, count(*) FILTER (WHERE priced)::BIGINT AS priced_trips,
+         sum(km) FILTER (WHERE priced)::DECIMAL(18,2) AS total_km,
+         sum(final_fare) FILTER (WHERE priced)::DECIMAL(18,2) AS total_fare
+  FROM t GROUP BY 1
+)
+SELECT CASE band_low_km WHEN 0 THEN '0-2' WHEN 2 THEN '2-5' WHEN 5 THEN '5-10' WHEN 10 THEN '10-20'
+            WHEN 20 THEN '20+' ELSE 'unknown' END AS distance_band,
+       band_low_km::INTEGER AS band_low_km, trips, priced_trips, total_km, total_fare,
+       total_fare::DOUBLE / nullif(total_km::DOUBLE, 0) AS fare_per_km,
+       total_fare::DOUBLE / nullif(priced_trips, 0) AS avg_fare
+FROM g ORDER BY band_low_km NULLS LAST
+"""
+
 RATING_COMMENT_SUMMARY_SQL = r"""
 WITH r AS (
   SELECT score, comment, trim(regexp_replace(comment, '[\t\n\x0B\f\r\p{Z}]+', ' ', 'g')) AS text

@@ -84,3 +84,25 @@ def test_comment_summary_bands_blank_comments_and_separators(spark):
         "5": (3, 1, 1 / 3, float(len(short)), len(short), 3.0),
         "invalid": (2, 1, 0.5, 8.0, 8, 2.0),
     }
+
+
+def test_distance_bands_edges_unknown_and_unpriced(spark):
+    rows = [
+        trip(1, "2026-07-01 10:00:00", km=1.99, fare=10),
+        # exactly on an edge belongs to the band above; an exact repeat counts once
+        trip(2, "2026-07-01 10:00:00", km=2, fare=12),
+        trip(2, "2026-07-01 10:00:00", km=2, fare=12),
+        trip(3, "2026-07-01 10:00:00", km=3, fare=None),
+        trip(4, "2026-07-01 10:00:00", km=25, fare=50),
+        trip(5, "2026-07-01 10:00:00", km=-1, fare=5),
+        trip(6, "2026-07-01 10:00:00", km=None, fare=5),
+        trip(7, "2026-07-01 10:00:00", km=4, fare=8, status="cancelled"),
+    ]
+    got = [tuple(r) for r in service.fare_per_km_by_distance_band(trips_df(spark, rows)).collect()]
+    d = Decimal
+    assert got == [
+        ("0-2", 0, 1, 1, d("1.99"), d("10.00"), 10 / 1.99, 10.0),
+        ("2-5", 2, 2, 1, d("2.00"), d("12.00"), 6.0, 12.0),
+        ("20+", 20, 1, 1, d("25.00"), d("50.00"), 2.0, 50.0),
+        ("unknown", None, 2, 1, d("-1.00"), d("5.00"), -5.0, 5.0),
+    ]
