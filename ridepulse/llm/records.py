@@ -111,7 +111,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "d
     files = index.groupBy("file", "part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    return index.join(files, "file").select(
+    return index.join(F.broadcast(files), "file").select(
         "doc_id", "file", "position", "length", "n_tokens", (F.col("base") + F.col("before")).alias("start")
     )
 

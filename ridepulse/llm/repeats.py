@@ -33,7 +33,7 @@ from ridepulse.llm.groups import map_groups
 from ridepulse.llm.texts import gram_codes, mixed, slices, texts_as_bytes, word_codes, written
 
 #: Suffixes that a group should hold, and the most of one prefix.
-GROUP_ROWS = 1 << 17
+GROUP_ROWS = 1 << 14
 #: Bits of the maps of prefixes: 16 MB each.
 MAP_BITS = 27
 _ROWS_AT_ONCE = 1 << 16

@@ -3,56 +3,69 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
 
 #: Words whose ids a worker keeps.
 KEPT_WORDS = 1_000_000
-_WORDS_AT_ONCE = 200_000
-_WORDS_A_LINE = 64
+_CHARACTERS_AT_ONCE = 1 << 20
 
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Byte-level vocabularies write each byte as a printable character; these are the ones that aren't themselves.
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
-class WordTokens:
-    """Encodes texts word by word and keeps the ids of words it has met.
 
-    For vocabularies that drop white space and never merge across it, as those with
-    word-end marks: there the ids of a text are those of its words, in order. Words are
-    split at spaces and line feeds; other white space is left to the tokenizer.
-    """
+class _WordIds(dict):
+    """Ids of words as little-endian 32-bit numbers, found when first asked for."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        # Many words to a line: each call of the tokenizer costs more than a word does.
-        lines = [words[i : i + _WORDS_A_LINE] for i in range(0, len(words), _WORDS_A_LINE)]
-        found = self._tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)
-        for line, encoded in zip(lines, found):
-            ids = np.array(encoded.ids, dtype="<u4")
-            at = np.array([start for start, _ in encoded.offsets], dtype=np.int64)
-            ends = np.cumsum([len(w) + 1 for w in line])
-            cuts = (4 * np.searchsorted(at, ends)).tolist()
-            joined, begin = ids.tobytes(), 0
-            for word, end in zip(line, cuts):
-                self._ids[word] = joined[begin:end]
-                begin = end
+        self._merges = self._tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1:] in (".", ",") and _LATIN_WORD.match(word, len(word) - 2):  # a mark after a letter stands alone
+            ids = self[word[:-1]] + self[word[-1]]
+        elif not _LATIN_WORD.fullmatch(word):
+            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
+        else:  # nothing to normalise or split: straight to the merges of the vocabulary
+            signs = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self._merges(signs)])
+        self[word] = ids
+        return ids
+
+
+class WordTokens:
+    """Encodes texts word by word and keeps the ids of words it has met.
+
+    For lower-case byte-level vocabularies that drop white space and keep letters, digits and
+    signs apart: there the ids of a text are those of its words, in order. Words are
+    split at spaces and line feeds; other white space is left to the tokenizer.
+    """
+
+    def __init__(self, path: str):
+        self._ids = _WordIds(path)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers; none for a null."""
-        words = (text or "").replace("\n", " ").split(" ")
-        if len(words) <= _WORDS_AT_ONCE:
-            return self._encode(words)
-        return b"".join(self._encode(words[i : i + _WORDS_AT_ONCE]) for i in range(0, len(words), _WORDS_AT_ONCE))
-
-    def _encode(self, words: list[str]) -> bytes:
-        try:
-            return b"".join(map(self._ids.__getitem__, words))
-        except KeyError:
-            if len(self._ids) > KEPT_WORDS:
-                self._ids.clear()
-            self._learn(list(set(words).difference(self._ids)))
-            return b"".join(map(self._ids.__getitem__, words))
+        return b"".join(map(self._part, _parts((text or "").replace("\n", " "))))
+
+    def _part(self, text: str) -> bytes:
+        if len(self._ids) > KEPT_WORDS:
+            self._ids.clear()
+        return b"".join(map(self._ids.__getitem__, text.split(" ")))
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A very long text in parts that end at a space."""
+    at = 0
+    while len(text) - at > _CHARACTERS_AT_ONCE and (end := text.find(" ", at + _CHARACTERS_AT_ONCE)) >= 0:
+        yield text[at:end]
+        at = end
+    yield text[at:] if at else text
