@@ -36,7 +36,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 def crc32c(strings: list[bytes]) -> np.ndarray:
-    """CRC-32C of each string, which has four bytes at least, or none."""
+    """CRC-32C of each string."""
     steps, moves = _tables()
     sizes = np.array([len(s) for s in strings], dtype=np.int64)
     blocks = -(-sizes // _BLOCK)
@@ -46,7 +46,7 @@ def crc32c(strings: list[bytes]) -> np.ndarray:
     for s, end in zip(strings, ((first + blocks) * _BLOCK).tolist()):
         if s:  # zeros in front leave a checksum of zero as it is
             flat[end - len(s) : end] = np.frombuffer(s, np.uint8)
-            flat[end - len(s) : end - len(s) + 4] ^= 255
+            flat[end - len(s) : min(end, end - len(s) + 4)] ^= 255
     sums = np.zeros(len(data), dtype=np.uint32)
     for column in range(0, _BLOCK, 8):
         part = data[:, column : column + 8]
@@ -60,7 +60,9 @@ def crc32c(strings: list[bytes]) -> np.ndarray:
         t = total[live]
         moved = moves[0][t & 255] ^ moves[1][t >> 8 & 255] ^ moves[2][t >> 16 & 255] ^ moves[3][t >> 24]
         total[live] = moved ^ sums[first[live] + i]
-    return np.where(sizes > 0, total ^ _ONES, 0).astype(np.uint32)
+    # What a string of fewer than four bytes leaves of the starting value.
+    rest = np.where(sizes < 4, _ONES.astype(np.uint64) >> (8 * np.minimum(sizes, 4)).astype(np.uint64), 0)
+    return total ^ rest.astype(np.uint32) ^ _ONES
 
 
 def masked(sums: np.ndarray) -> np.ndarray:

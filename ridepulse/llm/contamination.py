@@ -198,7 +198,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
             found = written(found, "passages")
         shared = context.broadcast((["null" if i is None else str(i) for i in ids], automaton))
         before = F.lit(None).cast(_PASSAGES) if before is None else F.col("passages")
-        found = found.withColumn("passages", F.arrow_udf(_scanner(shared), _PASSAGES)(F.col(text), before))
+        # Marked as not deterministic, a scan isn't repeated for each later use of its result.
+        scan = F.arrow_udf(_scanner(shared), _PASSAGES).asNondeterministic()
+        found = found.withColumn("passages", scan(F.col(text), before))
     return found
 
 
