@@ -27,7 +27,7 @@ LEXICON_ROWS = 20_000
 _PARTS = 4
 #: Standard errors by which an entry's log odds are lowered, so that rare ones need more proof.
 _DOUBT = 3.0
-_TOKENS_KEPT = 1_000_000
+_TOKENS_KEPT = 500_000
 
 
 def _features(word: str) -> list[str]:
