@@ -3,34 +3,30 @@ case, diacritics and trailing blanks are ignored; leading and inner blanks
 count.
 
 Diacritics are removed with one ``translate``: the table is built by rule
-from Unicode decompositions (every Latin letter whose canonical decomposition
-is a base letter plus combining marks maps to that base letter), and loose
-combining marks are deleted.
+from Unicode decompositions (every character of any script whose canonical
+decomposition is a base character plus combining marks maps to that base), and
+loose combining marks are deleted.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin-1 Supplement through Latin Extended Additional.
-_LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
-_COMBINING = (0x0300, 0x036F)
-
 
 def _accent_table() -> tuple[str, str]:
-    src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = unicodedata.normalize("NFD", ch)
-            if len(base) > 1 and all(unicodedata.combining(m) for m in base[1:]):
-                src.append(ch)
-                dst.append(base[0])
-    marks = "".join(chr(cp) for cp in range(_COMBINING[0], _COMBINING[1] + 1))
-    return "".join(src) + marks, "".join(dst)
+    src, dst, marks = [], [], []
+    for ch in map(chr, range(0xC0, sys.maxunicode + 1)):
+        base = unicodedata.normalize("NFD", ch)
+        if unicodedata.combining(ch):
+            marks.append(ch)
+        elif len(base) > 1 and all(unicodedata.combining(m) for m in base[1:]):
+            src.append(ch)
+            dst.append(base[0])
+    return "".join(src + marks), "".join(dst)
 
 
 ACCENTED, UNACCENTED = _accent_table()

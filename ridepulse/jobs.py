@@ -22,6 +22,7 @@ from ridepulse.plans import (
     demand,
     extracts,
     fares,
+    fleet,
     integrity,
     maintenance,
     models,
@@ -32,11 +33,11 @@ from ridepulse.plans import (
     service,
     sql_surface,
 )
-from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
+from ridepulse.schema import SCHEMAS, TRIP_COLUMNS, TRIP_REQUESTS
 from ridepulse.sources import extracts as extracts_io
 from ridepulse.sources import snapshots
 from ridepulse.sources import tables as tables_mod
-from ridepulse.sources.tables import load_tables, read_table
+from ridepulse.sources.tables import load_tables, read_table, stream_path
 from ridepulse.sources.workspace import materialize, new_run_dir
 from ridepulse.streaming import changes as stream_changes
 from ridepulse.streaming import trips as stream_trips
@@ -489,32 +490,52 @@ def register_sql_surface(spark: SparkSession, root: str) -> DataFrame:
     return sql_surface.register_views(spark, load_tables(spark, root))
 
 
+# Fleet planning
+
+def pickup_waiting_times(spark: SparkSession, root: str) -> DataFrame:
+    requests = spark.read.schema(TRIP_REQUESTS).parquet(tables_mod.table_path(root, "trip_requests"))
+    return fleet.pickup_waiting_times(requests, read_table(spark, root, "trips"))
+
+
+def zone_balance(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.zone_balance(read_table(spark, root, "trips"))
+
+
+def driver_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
+    trips, vehicles = _tables(spark, root, "trips", "vehicles")
+    return fleet.driver_anomaly_report(trips, vehicles, speed_outliers(spark, root))
+
+
+def fleet_in_use(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.fleet_in_use(read_table(spark, root, "trips"))
+
+
 # Streams (each run reads everything available, then stops)
 
 def stream_validate_trips(spark: SparkSession, root: str) -> DataFrame:
     customers, vehicles = _tables(spark, root, "customers", "vehicles")
     run = new_run_dir(spark, "stream_validate_trips")
-    stream_trips.validate_trips(spark, root, customers, vehicles, run, pattern="trips.parquet")
+    stream_trips.validate_trips(spark, stream_path(root, "trips"), customers, vehicles, run)
     return stream_trips.clean_trips(spark, run)
 
 
 def stream_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
     (vehicles,) = _tables(spark, root, "vehicles")
     run = new_run_dir(spark, "stream_hourly_demand")
-    stream_trips.hourly_demand_stream(spark, root, vehicles, run, pattern="trips.parquet")
+    stream_trips.hourly_demand_stream(spark, stream_path(root, "trips"), vehicles, run)
     return stream_trips.current_hourly_demand(spark, run)
 
 
 def stream_fare_audit(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_fare_audit")
-    stream_changes.fare_audit_stream(spark, root, run, pattern="trip_changes.parquet")
+    stream_changes.fare_audit_stream(spark, stream_path(root, "trip_changes"), run)
     return stream_changes.audit_log(spark, run)
 
 
 def stream_apply_trip_changes(spark: SparkSession, root: str) -> DataFrame:
     (trips,) = _tables(spark, root, "trips")
     run = new_run_dir(spark, "stream_apply_trip_changes")
-    stream_changes.upsert_changes_stream(spark, root, run, pattern="trip_changes.parquet")
+    stream_changes.upsert_changes_stream(spark, stream_path(root, "trip_changes"), run)
     return stream_changes.current_trips(spark, trips, run)
 
 

@@ -173,7 +173,7 @@ def check_score(ratings: DataFrame) -> DataFrame:
     ).select("rating_id", "score").distinct()
 
 
-def _key_of(df: DataFrame, column: str) -> Column:
+def key_of(df: DataFrame, column: str) -> Column:
     if isinstance(df.schema[column].dataType, T.StringType):
         return fold_key(F.col(column))
     return F.col(column)
@@ -183,18 +183,19 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows sharing a unique key value with another distinct row.
 
     Text keys compare folded (case, accents, trailing blanks ignored). Exact
-    repeated rows are one row. A key value is shared when the smallest and
-    largest whole row under it differ, which is exact and is combined
-    map-side per key (no full-row dedup shuffle); the row ids are then
-    recovered with a semi-join on the narrow (key, id) projection.
+    repeated rows are one row. Rows are first counted per key, which moves keys
+    only. Whole rows are compared just for keys that occur more than once: such
+    a key is shared when its smallest and largest row differ.
     """
     parts = []
     for table, column in UNIQUE_KEYS:
         df = tables[table]
-        keyed = df.withColumn("_k", _key_of(df, column)).filter(F.col("_k").isNotNull())
+        keyed = df.withColumn("_k", key_of(df, column)).filter(F.col("_k").isNotNull())
         whole = F.struct(*[F.col(c) for c in df.columns])
+        several = keyed.groupBy("_k").count().filter("count > 1").select("_k")
         shared = (
-            keyed.groupBy("_k")
+            keyed.join(several, "_k", "left_semi")
+            .groupBy("_k")
             .agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
             .filter(F.col("_lo") != F.col("_hi"))
             .select("_k")

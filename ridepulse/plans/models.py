@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import full_name, hour_index, month_label
 from ridepulse.operators.trips import completed_trips, vehicle_owners
-from ridepulse.plans.demand import SERVICE_PERIOD
 from ridepulse.sources.workspace import materialize
 
 FORECAST_START = dt.date(2026, 9, 17)
@@ -135,8 +134,23 @@ def driver_month_activity(trips, vehicles, drivers, ratings) -> DataFrame:
     return m.withColumn("m_idx", F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int"))
 
 
+def full_months(trips: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last day of the months with trips on nine in ten of their days; None without any.
+
+    A few stray trips before or after the recorded period don't make a month.
+    """
+    day = F.to_date("start_ts")
+    months = (
+        trips.select(day.alias("day")).distinct().groupBy(F.trunc("day", "month").alias("first"))
+        .agg(F.count("*").alias("days"), F.last_day(F.max("day")).alias("last"))
+        .filter(F.col("days") >= 0.9 * F.dayofmonth("last"))
+        .agg(F.min("first"), F.max("last")).first()
+    )
+    return (months[0], months[1]) if months[0] else None
+
+
 def driver_churn_model(
-    trips, vehicles, drivers, ratings, model_path: str, period: tuple[dt.date, dt.date] = SERVICE_PERIOD
+    trips, vehicles, drivers, ratings, model_path: str, period: tuple[dt.date, dt.date] | None = None
 ) -> DataFrame:
     """Probability that each driver active in the last month stops the month after.
 
@@ -145,8 +159,12 @@ def driver_churn_model(
     completed trips in the next calendar month (none at all included).
     Features: trips, revenue, mean rating, change on the previous month and
     months active so far (a running count per driver). Only trips
-    inside ``period`` count. Logistic regression, saved to ``model_path``.
+    inside ``period`` count; by default, the full months of the data. Logistic
+    regression, saved to ``model_path``.
     """
+    period = period or full_months(trips)
+    if period is None:
+        raise ValueError("the trips cover no full month")
     lo = dt.datetime.combine(period[0], dt.time())
     hi = dt.datetime.combine(period[1] + dt.timedelta(days=1), dt.time())
     in_period = trips.filter(

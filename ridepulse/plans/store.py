@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions.text import fold_key
 from ridepulse.operators.ranking import global_row_number
 from ridepulse.plans.integrity import (
     DOMAINS,
@@ -27,6 +26,8 @@ from ridepulse.plans.integrity import (
     REQUIRED,
     SCORE_RANGE,
     TEXT_LIMITS,
+    UNIQUE_KEYS,
+    key_of,
     orphans,
 )
 from ridepulse.schema import ROW_ID, SCHEMAS
@@ -116,17 +117,19 @@ def row_rule_failures(name: str, batch: DataFrame, tables: dict[str, DataFrame])
 
 
 def key_collisions(name: str, table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows whose unique keys (id, and e-mail or plate under the collation) already exist."""
-    text_keys = {"drivers": ["email"], "customers": ["email"], "vehicles": ["plate"]}.get(name, [])
-    key = ROW_ID[name]
-    hits = batch.join(table.select(key).distinct(), key, "left_semi").select(key, F.lit(f"unique:{key}").alias("rule"))
-    for c in text_keys:
-        existing = table.select(fold_key(F.col(c)).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-        hits = hits.unionByName(
-            batch.withColumn("_k", fold_key(F.col(c))).join(existing, "_k", "left_semi")
-            .select(key, F.lit(f"unique:{c}").alias("rule"))
-        )
-    return hits
+    """Batch rows whose unique keys already exist in the table or occur again in the batch.
+
+    The keys are those of the uniqueness rules; text compares under the collation.
+    """
+    key, hits = ROW_ID[name], []
+    columns = dict.fromkeys([key, *(c for t, c in UNIQUE_KEYS if t == name)])
+    for c in columns:
+        own = batch.select(key, key_of(batch, c).alias("_k")).filter(F.col("_k").isNotNull())
+        existing = table.select(key_of(table, c).alias("_k"))
+        again = own.groupBy("_k").count().filter("count > 1").select("_k")
+        taken = own.join(existing.unionByName(again), "_k", "left_semi")
+        hits.append(taken.select(key, F.lit(f"unique:{c}").alias("rule")))
+    return reduce(DataFrame.unionByName, hits)
 
 
 def validate_batch(

@@ -105,6 +105,14 @@ TRIP_CHANGES = _struct(
     ("after", TRIP_IMAGE),
 )
 
+# Ride requests made in the app; kept outside the operational store.
+TRIP_REQUESTS = _struct(
+    ("request_id", T.LongType()),
+    ("customer_id", T.LongType()),
+    ("requested_at", NTZ),
+    ("trip_id", T.LongType()),
+)
+
 # The six tables of the operational store, in declaration order.
 STORE_TABLES = ("drivers", "vehicles", "customers", "trips", "ratings", "fare_audit")
 

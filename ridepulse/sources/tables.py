@@ -20,6 +20,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path of a table for a stream, which takes folders and patterns but no single file.
+
+    The pattern matches the table's own path only, whether that is a file or a folder of files.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

@@ -25,12 +25,12 @@ AUDIT_COLUMNS = (
 
 
 def change_stream(
-    spark: SparkSession, source: str, max_files: int | None = None, pattern: str = "*.parquet"
+    spark: SparkSession, source: str, max_files: int | None = None
 ) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["trip_changes"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", pattern).parquet(source)
+    return reader.parquet(source)
 
 
 def fare_changes(changes: DataFrame) -> DataFrame:
@@ -53,15 +53,14 @@ def fare_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def fare_audit_stream(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None,
-                      pattern: str = "*.parquet"):
+def fare_audit_stream(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None):
     """Append one audit row per logged fare change to ``out_dir/audit``, exactly once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = fare_changes(distinct_changes(batch)).withColumn("change_date", F.to_date("changed_at"))
         append_once(rows, batch_id, f"{out_dir}/audit", "change_id", "change_date")
 
-    writer = change_stream(spark, source, max_files, pattern).writeStream.foreachBatch(handle)
+    writer = change_stream(spark, source, max_files).writeStream.foreachBatch(handle)
     return run_to_end(writer, f"{out_dir}/_checkpoint")
 
 
@@ -79,8 +78,7 @@ _AUDIT_TYPES = (
 )
 
 
-def upsert_changes_stream(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None,
-                      pattern: str = "*.parquet"):
+def upsert_changes_stream(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None):
     """Record, per micro-batch, each trip's latest change in that batch.
 
     The batch's upserts replace its own folder on replay; the current table
@@ -91,7 +89,7 @@ def upsert_changes_stream(spark: SparkSession, source: str, out_dir: str, max_fi
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_changes(distinct_changes(batch)), batch_id, f"{out_dir}/upserts")
 
-    writer = change_stream(spark, source, max_files, pattern).writeStream.foreachBatch(handle)
+    writer = change_stream(spark, source, max_files).writeStream.foreachBatch(handle)
     return run_to_end(writer, f"{out_dir}/_checkpoint")
 
 

@@ -21,11 +21,19 @@ BATCH = "batch_id"
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame | None:
-    """Everything written to ``sink`` so far, with ``batch_id`` and partition columns; None if empty."""
+    """Everything written to ``sink`` so far, with ``batch_id`` and partition columns; None if empty.
+
+    Only a missing folder, or one without files, is empty; any other failure to read is raised.
+    """
     try:
         return spark.read.option("basePath", sink).parquet(sink)
-    except (AnalysisException, IllegalArgumentException):
-        return None
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    except IllegalArgumentException as error:
+        if "basePath" not in str(error):
+            raise
+    return None
 
 
 def append_once(batch: DataFrame, batch_id: int, sink: str, key: str, date_col: str) -> DataFrame:

@@ -13,19 +13,18 @@ from ridepulse.streaming.sinks import BATCH, append_once, read_sink, run_to_end,
 
 
 def trip_stream(
-    spark: SparkSession, source: str, max_files: int | None = None, pattern: str = "*.parquet"
+    spark: SparkSession, source: str, max_files: int | None = None
 ) -> DataFrame:
     """Trips arriving as Parquet files under ``source``."""
     reader = spark.readStream.schema(SCHEMAS["trips"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", pattern).parquet(source)
+    return reader.parquet(source)
 
 
 def validate_trips(
     spark: SparkSession, source: str, customers: DataFrame, vehicles: DataFrame, out_dir: str,
-    max_files: int | None = None,
-    pattern: str = "*.parquet",
+    max_files: int | None = None
 ):
     """Validate arriving trips; each valid trip lands once in ``out_dir/clean``,
     each invalid one once in ``out_dir/quarantine`` with its failed rules."""
@@ -41,7 +40,7 @@ def validate_trips(
         finally:
             judged.unpersist()
 
-    writer = trip_stream(spark, source, max_files, pattern).writeStream.foreachBatch(handle)
+    writer = trip_stream(spark, source, max_files).writeStream.foreachBatch(handle)
     return run_to_end(writer, f"{out_dir}/_checkpoint")
 
 
@@ -54,8 +53,7 @@ def clean_trips(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def hourly_demand_stream(
-    spark: SparkSession, source: str, vehicles: DataFrame, out_dir: str, max_files: int | None = None,
-    pattern: str = "*.parquet",
+    spark: SparkSession, source: str, vehicles: DataFrame, out_dir: str, max_files: int | None = None
 ):
     """Keep completed trips, mean fare and distinct drivers per date and hour current.
 
@@ -96,7 +94,7 @@ def hourly_demand_stream(
         history = read_sink(spark, partial_sink).filter(F.col(BATCH) <= batch_id).join(hours, ["date", "hour"], "left_semi")
         write_batch(hourly_from_partials(history), batch_id, result_sink)
 
-    writer = trip_stream(spark, source, max_files, pattern).writeStream.foreachBatch(handle)
+    writer = trip_stream(spark, source, max_files).writeStream.foreachBatch(handle)
     return run_to_end(writer, f"{out_dir}/_checkpoint")
 
 

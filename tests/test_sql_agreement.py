@@ -15,6 +15,7 @@ from ridepulse.plans import (
     demand,
     extracts,
     fares,
+    fleet,
     integrity,
     maintenance,
     notebook,
@@ -28,6 +29,9 @@ from ridepulse.sources import tables
 from ridepulse.streaming import changes as stream_changes
 
 CASES = {
+    "pickup_waiting_times": (jobs.pickup_waiting_times, fleet.PICKUP_WAITING_TIMES_SQL),
+    "zone_balance": (jobs.zone_balance, fleet.ZONE_BALANCE_SQL),
+    "driver_anomaly_report": (jobs.driver_anomaly_report, fleet.DRIVER_ANOMALY_REPORT_SQL),
     "trips_by_hour": (jobs.trips_by_hour, extracts.TRIPS_BY_HOUR_SQL),
     "driver_monthly_trips": (jobs.driver_monthly_trips, extracts.DRIVER_MONTHLY_TRIPS_SQL),
     "customer_spend": (jobs.customer_spend, extracts.CUSTOMER_SPEND_SQL),

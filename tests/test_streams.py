@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
+from ridepulse import jobs
 from ridepulse.plans import changes, extracts, integrity
 from ridepulse.sources.tables import read_table
 from ridepulse.streaming import changes as stream_changes
@@ -118,3 +120,23 @@ def test_change_streams_match_batch_after_restart(spark, folder):
     table = stream_changes.current_trips(spark, trips, table_out)
     want_table = changes.apply_trip_changes(trips, feed)
     assert _same_rows(table, want_table)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_tables_stored_as_a_file_or_a_folder(spark, tmp_path, files):
+    source = data_dir("sf0.001")
+    for name in ("trips", "trip_changes", "vehicles", "customers"):
+        path = tmp_path / f"{name}.parquet"
+        if files == 1:
+            shutil.copy(f"{source}/{name}.parquet", path)
+        else:
+            spark.read.parquet(f"{source}/{name}.parquet").repartition(files).write.parquet(str(path))
+    root = str(tmp_path)
+    for stream, batch in (
+        (jobs.stream_hourly_demand, jobs.hourly_demand),
+        (jobs.stream_apply_trip_changes, jobs.apply_trip_changes),
+        (jobs.stream_validate_trips, jobs.quarantine_invalid_trips),
+    ):
+        found, wanted = (sorted(map(repr, job(spark, root).collect())) for job in (stream, batch))
+        assert found == wanted and found
+    assert jobs.stream_fare_audit(spark, root).count() > 0
