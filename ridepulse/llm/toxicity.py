@@ -27,7 +27,8 @@ LEXICON_ROWS = 20_000
 _PARTS = 4
 #: Standard errors by which an entry's log odds are lowered, so that rare ones need more proof.
 _DOUBT = 3.0
-_TOKENS_KEPT = 500_000
+# Tokens whose weights, and features whose counts, a worker holds at once.
+_TOKENS_KEPT, _FEATURES_HELD = 300_000, 100_000
 
 
 def _features(word: str) -> list[str]:
@@ -54,8 +55,8 @@ class Classifier:
 class _Evidence:
     """Sums the weights of a text's words, keeping those of tokens it has met."""
 
-    def __init__(self, costs: np.ndarray, weights: dict[str, float]):
-        self._decoder, self._weights = Decoder(costs), weights
+    def __init__(self, decoder: Decoder, weights: dict[str, float], kept: int = _TOKENS_KEPT):
+        self._decoder, self._weights, self._kept = decoder, weights, kept
         self._known: dict[str, float] = {}
 
     def _weight(self, words: list[str]) -> float:
@@ -65,7 +66,7 @@ class _Evidence:
     def of(self, text: str) -> tuple[float, float]:
         """Signals for the logistic function: evidence in all, and per word."""
         tokens, known = text.split(), self._known
-        if len(known) > _TOKENS_KEPT:
+        if len(known) > self._kept:
             known.clear()
         for token in set(tokens).difference(known):
             known[token] = self._weight(words_of(token, self._decoder))
@@ -76,7 +77,12 @@ class _Evidence:
 
 
 def _counted(costs):
-    """Documents of each part and label that hold each feature."""
+    """Documents of each part and label that hold each feature, in partial sums."""
+
+    def rows(seen: dict[str, list[int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {"feature": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.list_(pa.int64()))}
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(costs.value)
@@ -86,9 +92,10 @@ def _counted(costs):
                 seen[""][2 * part + toxic] += 1  # all documents
                 for feature in {f for w in set(_restored(text, decoder)) for f in _features(w)}:
                     seen[feature][2 * part + toxic] += 1
-        yield pa.RecordBatch.from_pydict(
-            {"feature": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.list_(pa.int64()))}
-        )
+                if len(seen) > _FEATURES_HELD:
+                    yield rows(seen)
+                    seen.clear()
+        yield rows(seen)
 
     return count
 
@@ -130,7 +137,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     sample = docs.join(chosen, F.col(doc_id) == F.col("_id")).select(
         F.coalesce(text, F.lit("")).alias("text"), F.col("_toxic").alias("toxic"),
         F.pmod(F.xxhash64(F.lit("part"), "_id"), F.lit(_PARTS)).cast("int").alias("part"),
-    ).dropDuplicates(["text"]).repartition(max(8, context.defaultParallelism)).persist()
+    ).dropDuplicates(["text"]).repartition(max(24, context.defaultParallelism)).persist()
     sums = [F.sum(F.col("n")[i]).alias(f"n{i}") for i in range(2 * _PARTS)]
     toxic_docs = sum((F.col(f"n{i}") for i in range(1, 2 * _PARTS, 2)), F.lit(0))
     clean_docs = sum((F.col(f"n{i}") for i in range(0, 2 * _PARTS, 2)), F.lit(0))
@@ -148,7 +155,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     )
 
     def signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        evidence = [_Evidence(costs.value, w) for w in unseen.value]
+        decoder = Decoder(costs.value)
+        evidence = [_Evidence(decoder, w, _TOKENS_KEPT // _PARTS) for w in unseen.value]
         for batch in batches:
             texts, toxic, parts = (c.to_pylist() for c in batch.columns)
             found = [evidence[p].of(t) for t, p in zip(texts, parts)]
@@ -171,7 +179,7 @@ def with_toxicity(docs: DataFrame, classifier: Classifier, text: str = "text", n
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared.value
-        evidence = _Evidence(own.costs, own.weights)
+        evidence = _Evidence(Decoder(own.costs), own.weights)
         constant, total, rate = own.logistic
         for batch in batches:
             found = [evidence.of(t or "") for t in batch.to_pylist()]
