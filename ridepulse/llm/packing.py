@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridepulse.llm.texts import values
 from ridepulse.llm.tokens import WordTokens
 
 _RANK_BITS = 45
 #: Pieces of one length that are numbered in one task, about.
 _NUMBERED_ROWS = 1_000_000
+_TEXTS_AT_ONCE = 256
 
 
 def _pair(free: np.ndarray, gap: int) -> tuple[int, int] | None:
@@ -165,8 +167,8 @@ def pieces_of(docs: DataFrame, tokenizer: str, text: str = "text", size: int = 2
         tokens = WordTokens(tokenizer)
         kind = pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}))
         for batch in batches:
-            rows = []
-            for content in batch.to_pylist():
+            rows, done = [], [pa.array([], kind)]
+            for content in values(batch):
                 ids = tokens.encode(content) + end
                 rows.append(
                     [
@@ -174,7 +176,10 @@ def pieces_of(docs: DataFrame, tokenizer: str, text: str = "text", size: int = 2
                         for i in range(0, len(ids) // 4, size)
                     ]
                 )
-            yield pa.array(rows, kind)
+                if len(rows) == _TEXTS_AT_ONCE:
+                    done.append(pa.array(rows, kind))
+                    rows = []
+            yield pa.concat_arrays([*done, pa.array(rows, kind)])
 
     kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
     return docs.select(*kept, F.explode(cut(F.col(text))).alias("_piece")).select(*kept, "_piece.*")

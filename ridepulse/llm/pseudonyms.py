@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.llm.texts import values
+
 _ROUNDS = 8
 
 
@@ -185,7 +187,7 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", undo: bool = F
         kind = pa.struct({"text": pa.string(), "spans": pa.list_(span)})
         for batch in batches:
             rows = []
-            for content in batch.to_pylist():
+            for content in values(batch):
                 new, spans = (None, []) if content is None else own.replace(content)
                 rows.append({"text": new, "spans": [{"start": a, "end": b, "kind": k} for a, b, k in spans]})
             yield pa.array(rows, kind)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.llm.texts import values
+
 #: In this order where spans start at the same place.
 KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 
@@ -139,7 +141,7 @@ def secret_spans(text: str | Column) -> Column:
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}))
         for batch in batches:
-            rows = [secrets_in(t or "") for t in batch.to_pylist()]
+            rows = [secrets_in(t or "") for t in values(batch)]
             yield pa.array([[{"start": a, "end": b, "kind": k} for a, b, k in row] for row in rows], kind)
 
     return F.arrow_udf(scan, _SPANS)(F.col(text) if isinstance(text, str) else text)
@@ -158,7 +160,7 @@ def hide_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") ->
     """``docs`` with each secret, or run of overlapping ones, replaced by ``mark``. Other texts, nulls too, stay as they are."""
 
     def hide(texts: pa.Array) -> pa.Array:
-        found = ((t, secrets_in(t or "")) for t in texts.to_pylist())
+        found = ((t, secrets_in(t or "")) for t in values(texts))
         return pa.array(
             [_hidden(t, [{"start": a, "end": b} for a, b, _ in s], mark) if s else t for t, s in found], pa.string()
         )

@@ -18,6 +18,7 @@ from ridepulse.sources.workspace import new_run_dir
 
 #: Texts are taken in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 21
+_VALUES_AT_ONCE = 256
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
@@ -37,9 +38,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def texts_as_bytes(texts: pa.Array) -> list[bytes]:
+def values(column: pa.Array) -> Iterator:
+    """The values of a column as Python objects, few at a time, so that a batch isn't held twice."""
+    for i in range(0, len(column), _VALUES_AT_ONCE):
+        yield from column.slice(i, _VALUES_AT_ONCE).to_pylist()
+
+
+def texts_as_bytes(texts: pa.Array) -> Iterator[bytes]:
     """UTF-8 bytes of each text; a null is an empty text."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return values(texts.cast(pa.large_binary()).fill_null(b""))
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

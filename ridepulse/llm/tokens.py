@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Words whose ids a worker keeps.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 _CHARACTERS_AT_ONCE = 1 << 20
 
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")

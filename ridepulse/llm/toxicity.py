@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.llm.letters import SPACED, Decoder, letter_model, words_of
+from ridepulse.llm.texts import values
 
 #: Labelled documents that the classifier is fitted on, and entries of its lexicon, at most.
 SAMPLE_ROWS = 20_000
@@ -28,7 +29,7 @@ _PARTS = 4
 #: Standard errors by which an entry's log odds are lowered, so that rare ones need more proof.
 _DOUBT = 3.0
 # Tokens whose weights, and features whose counts, a worker holds at once.
-_TOKENS_KEPT, _FEATURES_HELD = 300_000, 100_000
+_TOKENS_KEPT, _FEATURES_HELD = 150_000, 50_000
 
 
 def _features(word: str) -> list[str]:
@@ -88,7 +89,7 @@ def _counted(costs):
         decoder = Decoder(costs.value)
         seen: dict[str, list[int]] = defaultdict(lambda: [0] * (2 * _PARTS))
         for batch in batches:
-            for text, toxic, part in zip(*(c.to_pylist() for c in batch.columns)):
+            for text, toxic, part in zip(*map(values, batch.columns)):
                 seen[""][2 * part + toxic] += 1  # all documents
                 for feature in {f for w in set(_restored(text, decoder)) for f in _features(w)}:
                     seen[feature][2 * part + toxic] += 1
@@ -158,10 +159,10 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
         decoder = Decoder(costs.value)
         evidence = [_Evidence(decoder, w, _TOKENS_KEPT // _PARTS) for w in unseen.value]
         for batch in batches:
-            texts, toxic, parts = (c.to_pylist() for c in batch.columns)
-            found = [evidence[p].of(t) for t, p in zip(texts, parts)]
+            texts, toxic, parts = batch.columns
+            found = [evidence[p].of(t) for t, p in zip(values(texts), values(parts))]
             yield pa.RecordBatch.from_pydict(
-                {"total": [a for a, _ in found], "rate": [b for _, b in found], "toxic": pa.array(toxic, pa.int32())}
+                {"total": [a for a, _ in found], "rate": [b for _, b in found], "toxic": toxic}
             )
 
     seen = sample.mapInArrow(signals, "total double, rate double, toxic int").toArrow()
@@ -182,7 +183,7 @@ def with_toxicity(docs: DataFrame, classifier: Classifier, text: str = "text", n
         evidence = _Evidence(Decoder(own.costs), own.weights)
         constant, total, rate = own.logistic
         for batch in batches:
-            found = [evidence.of(t or "") for t in batch.to_pylist()]
+            found = [evidence.of(t or "") for t in values(batch)]
             z = np.array([constant + total * a + rate * b for a, b in found], dtype=np.float64)
             yield pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
