@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from ridepulse.sources.workspace import new_run_dir
 
 #: Texts are taken in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 _VALUES_AT_ONCE = 256
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
