@@ -18,11 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.llm.texts import slices, texts_as_bytes, word_codes, written
+from ridepulse.llm.texts import LOWER, slices, texts_as_bytes, word_codes, written
 
-#: A-Z become a-z.
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A") : ord("Z") + 1] += 32
 #: ASCII characters other than letters and digits.
 NOT_WORDS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _AS_BLANKS = bytes(32 if NOT_WORDS[b] else int(LOWER[b]) for b in range(256))

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridepulse.llm.texts import values
-from ridepulse.llm.tokens import WordTokens
+from ridepulse.llm.tokens import word_tokens
 
 _RANK_BITS = 45
 #: Pieces of one length that are numbered in one task, about.
@@ -160,16 +159,16 @@ def pieces_of(docs: DataFrame, tokenizer: str, text: str = "text", size: int = 2
     32-bit numbers. A null text is empty, and so a document of one token.
     Columns of the new names are replaced.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4")
 
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids: binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = WordTokens(tokenizer)
+        tokens = word_tokens(tokenizer)
         kind = pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}))
         for batch in batches:
             rows, done = [], [pa.array([], kind)]
-            for content in values(batch):
-                ids = tokens.encode(content) + end
+            for content in tokens.encode(batch):
+                ids = np.concatenate([content, end]).tobytes()
                 rows.append(
                     [
                         {"piece": i // size, "start": i, "length": min(size, len(ids) // 4 - i), "ids": ids[4 * i : 4 * (i + size)]}

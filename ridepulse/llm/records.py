@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridepulse.llm.checksums import crc32c, masked
-from ridepulse.llm.tokens import WordTokens
+from ridepulse.llm.tokens import word_tokens
 
 _HEAD, _TAIL = 12, 4
 _TEXTS_AT_ONCE = 512
@@ -64,11 +64,11 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "d
     in bytes, n_tokens, and start: the number of ids in all records before.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _folder(folder)
-        part, tokens = TaskContext.get().partitionId(), WordTokens(tokenizer)
+        part, tokens = TaskContext.get().partitionId(), word_tokens(tokenizer)
         name, out, position, before = f"part-{part:05d}-{uuid.uuid4().hex}.rec", None, 0, 0
         try:
             for whole in batches:
@@ -77,7 +77,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "d
                     if out is None:
                         store.create_dir(path, recursive=True)
                         out = store.open_output_stream(f"{path}/{name}")
-                    ids = [np.frombuffer(tokens.encode(t) + end, "<u4") for t in batch.column(1).to_pylist()]
+                    ids = [np.concatenate([x, end]) for x in tokens.encode(batch.column(1))]
                     if width == 2 and max(int(x.max()) for x in ids) > 0xFFFF:
                         raise ValueError("a token id needs more than 2 bytes; write with width=4")
                     records = frame([x.astype(f"<u{width}").tobytes() for x in ids])

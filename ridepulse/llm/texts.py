@@ -26,6 +26,9 @@ _WORD_BASE = 0xC2B2AE3D27D4EB4F
 #: Space, tab, line feed, vertical tab, form feed and carriage return: what bytes.split() splits on.
 BLANKS = np.zeros(256, dtype=bool)
 BLANKS[[0x20, *range(0x09, 0x0E)]] = True
+#: A-Z become a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -86,15 +89,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_codes(
-    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANKS, fold: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """(code of each word, offsets of the texts in words, with the end) of one slice.
-
-    ``fold`` maps bytes before hashing, for example A-Z to a-z.
-    """
+def places_of(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word of one slice."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = ~separators[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -103,15 +101,29 @@ def word_codes(
     first[begins] = inside[begins]
     ends = offsets[offsets > 0] - 1
     last[ends] = inside[ends]
-    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def codes_of(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
+    """Code of each word, given the places of the words.
+
+    ``fold`` maps bytes before hashing, for example A-Z to a-z.
+    """
     powers, inverse = _table(_BYTE_BASE, len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     values = (data if fold is None else fold[data]).astype(np.uint64)
     values += np.uint64(1)
     values *= powers[: len(data)]
     np.cumsum(values, out=total[1:])
-    codes = mixed((total[end] - total[start]) * inverse[start])
-    return codes, np.searchsorted(start, offsets)
+    return mixed((total[end] - total[start]) * inverse[start])
+
+
+def word_codes(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANKS, fold: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """(code of each word, offsets of the texts in words, with the end) of one slice."""
+    start, end = places_of(data, offsets, separators)
+    return codes_of(data, start, end, fold), np.searchsorted(start, offsets)
 
 
 def gram_codes(codes: np.ndarray, length: int) -> np.ndarray:

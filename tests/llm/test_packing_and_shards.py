@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,7 +30,13 @@ def whole_ids(text: str | None) -> list[int]:
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.one_of(st.sampled_from("aBé'sİß \n\t.,;0<|>ſ中"), st.characters(codec="utf-8")), max_size=40))
 def test_word_by_word_ids_are_those_of_the_whole_text(text):
-    assert np.frombuffer(BY_WORD.encode(text), "<u4").tolist() == whole_ids(text)
+    assert [ids.tolist() for ids in BY_WORD.encode(pa.array([text, None, f"a {text}"]))] == [whole_ids(t) for t in (text, None, f"a {text}")]
+
+
+def test_very_long_texts_are_encoded_in_parts():
+    text = "Ab, cde. " * 150_000
+    (ids,) = BY_WORD.encode(pa.array([text]))
+    assert ids.tolist() == whole_ids(text)
 
 
 def test_checksums_of_a_known_string_and_of_any_length():
