@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm import contamination, embeddings, packing, pseudonyms, records, repeats, secret_scan, sharding, simhash, toxicity
-from ridepulse.llm.texts import written
+from ridepulse.llm.texts import use_small_batches, written
 from ridepulse.sources.tables import table_path
 from ridepulse.sources.workspace import new_run_dir
 
@@ -24,6 +24,8 @@ TRIAL_KEY = b"trial key"
 
 
 def stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder; its texts, and those of later jobs in the session, reach Python in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -12,13 +12,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.sources.workspace import new_run_dir
 
 #: Texts are taken in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 18
 _VALUES_AT_ONCE = 256
+#: Size of the batches in which Spark hands rows to Python; its own default is 64 MB.
+BATCH_SIZE = "1m"
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
@@ -31,6 +33,11 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound what workers hold of long texts, from now on in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder of the shared store and read it back.
 
