@@ -80,14 +80,20 @@ def _card(match: re.Match, move: Move) -> str | None:
 
 
 def _phone(match: re.Match, move: Move) -> str | None:
+    """Assigned area and exchange codes start at 200. Numbers with such codes and all others are moved among themselves."""
     digits = re.sub(r"\D", "", match["number"])
     area, office, line = int(digits[:3]), int(digits[3:6]), int(digits[6:])
-    if area < 200 or office < 200:  # no such numbers
-        return None
-    rest, line = divmod(move("phone", ((area - 200) * 800 + office - 200) * 10**4 + line, 800 * 800 * 10**4), 10**4)
-    area, office = divmod(rest, 800)
+    if area >= 200 and office >= 200:
+        codes, line = divmod(move("phone", ((area - 200) * 800 + office - 200) * 10**4 + line, 800 * 800 * 10**4), 10**4)
+        area, office = codes // 800 + 200, codes % 800 + 200
+    else:  # first the areas below 200, then the exchanges below 200 of other areas
+        codes = area * 1000 + office if area < 200 else 200 * 1000 + (area - 200) * 200 + office
+        codes, line = divmod(move("phone-unassigned", codes * 10**4 + line, (200 * 1000 + 800 * 200) * 10**4), 10**4)
+        area, office = divmod(codes, 1000)
+        if area >= 200:
+            area, office = (codes - 200 * 1000) // 200 + 200, codes % 200
     start = match.start("number") - match.start()
-    return match[0][:start] + _fill(match["number"], f"{area + 200:03}{office + 200:03}{line:04}")
+    return match[0][:start] + _fill(match["number"], f"{area:03}{office:03}{line:04}")
 
 
 def _address(match: re.Match, move: Move) -> str | None:
@@ -100,16 +106,27 @@ def _address(match: re.Match, move: Move) -> str | None:
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal() - dt.date(1900, 1, 1).toordinal()
 
 
-def _date(match: re.Match, move: Move) -> str | None:
-    order = ("%Y", "%m", "%d") if match["year"] else ("%d", "%m", "%Y")
-    form = match["mark"].join(order) if match["year"] else match["dot"].join(order)
+def _day(text: str, form: str) -> int | None:
+    """The number of a date, counted from the first; None if it isn't one or lies outside the span."""
     try:
-        day = dt.datetime.strptime(match[0], form).date().toordinal() - _FIRST_DAY
+        day = dt.datetime.strptime(text, form).date().toordinal() - _FIRST_DAY
     except ValueError:
         return None
-    if not 0 <= day < _DAYS:
-        return None
-    return dt.date.fromordinal(_FIRST_DAY + move("date", day, _DAYS)).strftime(form)
+    return day if 0 <= day < _DAYS else None
+
+
+def _date(match: re.Match, move: Move) -> str | None:
+    """Dates with the year last are read day first, or month first where only that gives a date."""
+    mark = match["mark"] or match["dot"]
+    orders = [("%Y", "%m", "%d")] if match["year"] else [("%d", "%m", "%Y"), ("%m", "%d", "%Y")]
+    for i, form in enumerate(map(mark.join, orders)):
+        if (day := _day(match[0], form)) is not None:
+            while True:  # a date read month first moves on until it can't be read day first either
+                day = move("date", day, _DAYS)
+                new = dt.date.fromordinal(_FIRST_DAY + day).strftime(form)
+                if i == 0 or _day(new, mark.join(orders[0])) is None:
+                    return new
+    return None
 
 
 def _mail(match: re.Match, move: Move) -> str | None:

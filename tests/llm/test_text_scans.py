@@ -107,6 +107,20 @@ def test_pseudonyms_keep_format_link_and_return(spark):
     assert [r.text for r in pseudonyms.pseudonymize(made, b"key", undo=True).orderBy("doc_id").collect()] == [r[1] for r in rows]
 
 
+def test_every_phone_number_and_both_date_orders_are_replaced():
+    # Personal data made up for the test.
+    there, back = pseudonyms.Pseudonymizer(b"key"), pseudonyms.Pseudonymizer(b"key", undo=True)
+    phones = ["+1 (017) 555-7713", "(212) 155-7713", "000-000-0000", "199-999-9999", "999-199-9999", "200-200-0000"]
+    dates = [f"{month:02}/{day}/2024" for month in range(1, 13) for day in (13, 28)] + ["12/31/2024", "31/12/2024"]
+    for kind, originals in (("phone", phones), ("date", dates)):
+        made = [there.replace(f"on {value}.") for value in originals]
+        assert all([k for *_, k in spans] == [kind] for _, spans in made)
+        assert len({text for text, _ in made} | {f"on {value}." for value in originals}) == 2 * len(originals)
+        assert [back.replace(text)[0] for text, _ in made] == [f"on {value}." for value in originals]
+    assert int(there.replace("12/31/2024")[0][3:5]) > 12  # still month first
+    assert there.replace("31/31/2024 00/13/2024") == ("31/31/2024 00/13/2024", [])
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     # Texts made up for the test.
     rng = random.Random(3)
