@@ -13,6 +13,7 @@ import datetime as dt
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -70,13 +71,66 @@ def _fill(pattern: str, digits: str) -> str:
 Move = Callable[[str, int, int], int]
 
 
-def _card(match: re.Match, move: Move) -> str | None:
-    digits = re.sub(r"\D", "", match[0])
-    if not 13 <= len(digits) <= 19 or digits[0] == "0" or _check_digit(digits[:-1]) != digits[-1]:
-        return None
+def _is_card(number: str) -> bool:
+    digits = re.sub(r"\D", "", number)
+    return digits[0] != "0" and _check_digit(digits[:-1]) == digits[-1]
+
+
+def _card(card: str, move: Move) -> str:
+    digits = re.sub(r"\D", "", card)
     free = len(digits) - 2  # the first digit names the network and stays
     body = digits[0] + str(move(f"card{digits[0]}", int(digits[1:-1]), 10**free)).zfill(free)
-    return _fill(match[0], body + _check_digit(body))
+    return _fill(card, body + _check_digit(body))
+
+
+#: Digits in each group of a card number as it is usually written; other groupings come after these.
+_CARD_GROUPS = {(n,) for n in range(13, 20)} | {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
+_CARD_LENGTH = 2 * 19  # with separators, at most
+
+
+def _card_readings(run: str) -> list[tuple[int, int]]:
+    """Parts of a run of digit groups that are as long as a card number, the likeliest first.
+
+    Less than the whole run counts only with three digits or more in each group; else tables of small numbers
+    would be full of cards.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", run)]
+    sizes, found = [end - start for start, end in groups], []
+    for i in range(len(groups)):
+        digits = 0
+        for j in range(i, len(groups)):
+            digits += sizes[j]
+            if digits > 19:
+                break
+            if digits >= 13 and (min(sizes[i : j + 1]) >= 3 or j - i == len(groups) - 1):
+                found.append((tuple(sizes[i : j + 1]) not in _CARD_GROUPS, -digits, groups[i][0], groups[j][1]))
+    return [(start, end) for *_, start, end in sorted(found)]
+
+
+def _cards(run: str, move: Move, undo: bool) -> list[tuple[int, int, str]]:
+    """(start, end, pseudonym) of the card numbers in a run of digit groups, which may hold other numbers too."""
+
+    def valid(start: int, end: int) -> bool:
+        number = "".join(now[start:end])
+        return _is_card(number) and (end - start == len(now) or not re.match(r"(19|20)\d\d[ -]", number))
+
+    now, taken, places, refused = list(run), bytearray(len(run)), [], []
+    for start, end in _card_readings(run):
+        if not any(taken[start:end]):
+            if valid(start, end):
+                places.append((start, end))
+                taken[start:end] = b"\1" * (end - start)
+            else:
+                refused.append((start, end))
+    refused.sort()
+    for start, end in sorted(places, reverse=undo):
+        near = refused[bisect_left(refused, (start - _CARD_LENGTH,)) : bisect_left(refused, (end,))]
+        near = [(a, b) for a, b in near if b > start]
+        while True:  # what was refused must stay so, or the way back would take it for the card; else move on
+            now[start:end] = _card("".join(now[start:end]), move)
+            if valid(start, end) and not any(valid(a, b) for a, b in near):
+                break
+    return [(start, end, "".join(now[start:end])) for start, end in places]
 
 
 def _phone(match: re.Match, move: Move) -> str | None:
@@ -148,9 +202,9 @@ _FORMATS: dict[str, tuple[str, Callable[[re.Match, Move], str | None]]] = {
     "date": (r"(?<![\d.])(?:(?P<year>\d{4})(?P<mark>[-/])\d\d(?P=mark)\d\d|\d\d(?P<dot>[./-])\d\d(?P=dot)\d{4})(?![\d.]\d)", _date),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     "phone": (r"(?<![\d+])(?:\+?1[ .-]?)?(?P<number>\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)", _phone),
-    "card": (r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])", _card),
 }
 _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in _FORMATS.items()}
+_CARD_RUN = re.compile(r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,}(?![\dA-Za-z])", re.ASCII)
 
 
 class Pseudonymizer:
@@ -177,6 +231,15 @@ class Pseudonymizer:
                     for match in _PATTERNS[kind].finditer(text):
                         if (new := replaced(match, self._move)) is not None:
                             found.append((match.start(), match.end(), kind, new))
+            rest, at = [], 0
+            for start, end, *_ in sorted(found):  # a date or an address beside a card is no part of it
+                if end > at:
+                    rest += [text[at:start], "\n" * (end - max(at, start))]
+                    at = end
+            for match in _CARD_RUN.finditer("".join([*rest, text[at:]])):
+                at = match.start()
+                cards = _cards(match[0], self._move, self._undo)
+                found += [(at + start, at + end, "card", new) for start, end, new in cards]
         parts, spans, at, size = [], [], 0, 0
         for start, end, kind, new in sorted(found, key=lambda x: (x[0], -x[1])):
             if start < at:  # part of a longer one

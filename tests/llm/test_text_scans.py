@@ -121,6 +121,30 @@ def test_every_phone_number_and_both_date_orders_are_replaced():
     assert there.replace("31/31/2024 00/13/2024") == ("31/31/2024 00/13/2024", [])
 
 
+@pytest.mark.parametrize("around", [
+    "{} 123", "{} 12", "{}-7", "12/27 {}", "2027 {}", "10.0.0.7 {}", "2024-02-29 {} 2024-03-01", "{} 5500 0000 0000 0004", "9 {} 1 2 3",
+])
+def test_cards_beside_other_numbers_are_replaced(around):
+    # Card numbers made up for the test.
+    there, back = pseudonyms.Pseudonymizer(b"key"), pseudonyms.Pseudonymizer(b"key", undo=True)
+    for i in range(200):
+        body = f"4{i * 7919:014}"
+        card = body + pseudonyms._check_digit(body)
+        for written in (card, " ".join(re.findall("....", card))):
+            text = around.format(written)
+            made, spans = there.replace(text)
+            assert written not in made and "card" in [kind for *_, kind in spans]
+            assert back.replace(made)[0] == text
+
+
+def test_long_tables_of_numbers_return():
+    there, back = pseudonyms.Pseudonymizer(b"key"), pseudonyms.Pseudonymizer(b"key", undo=True)
+    rng = random.Random(5)
+    for digits in (1, 3, 4, 5):
+        text = " ".join(str(rng.randrange(10 ** (digits - 1), 10**digits)) for _ in range(3000))
+        assert back.replace(there.replace(text)[0])[0] == text
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     # Texts made up for the test.
     rng = random.Random(3)
