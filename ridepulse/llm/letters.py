@@ -137,15 +137,14 @@ class Decoder:
 
 _WORD = re.compile(r"[^\W\d_]+")
 _LOOKALIKES = re.escape("".join(LOOKS_LIKE))
-#: Look-alike signs next to letters, a letter three times, or single letters with gaps.
-_DISGUISED = re.compile(rf"[^\W\d_][{_LOOKALIKES}]+[^\W\d_]|^[{_LOOKALIKES}][^\W\d_]{{2}}|([^\W\d_])\1\1|(?:\b[^\W\d_][.\-_*~']){{3}}")
+#: A look-alike sign, a letter twice in a row, or a gap sign inside. Anything else has one reading.
+_AMBIGUOUS = re.compile(rf"[{_LOOKALIKES}]|([^\W\d_])\1|[^\W_][.\-_*~']+[^\W_]")
 #: Four or more single letters or signs in a row.
 SPACED = re.compile(rf"(?<!\S)[\w{_LOOKALIKES}](?:[ ][\w{_LOOKALIKES}]){{3,}}(?!\S)")
 
 
 def words_of(token: str, decoder: Decoder) -> list[str]:
-    """The words of a string without white space, restored where it looks disguised."""
-    token = token.rstrip("!?.,;:%*&#$|@+()[]\"'")
-    if _DISGUISED.search(token):
-        return decoder.read(token)
-    return _WORD.findall(folded(token))
+    """The words of a string without white space, restored where it has several readings."""
+    token = folded(token).rstrip("?.,;:%*&#)[]\"'")
+    words = _WORD.findall(token)
+    return decoder.read(token) if words and _AMBIGUOUS.search(token) else words

@@ -38,9 +38,10 @@ def _features(word: str) -> list[str]:
 
 
 def _restored(text: str, decoder: Decoder) -> Iterator[str]:
+    """The words of a text, in no order; those of equal tokens once."""
     for spaced in SPACED.findall(text):
         yield from decoder.read(spaced)
-    for token in text.split():
+    for token in set(text.split()):
         yield from words_of(token, decoder)
 
 

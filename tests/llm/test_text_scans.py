@@ -161,8 +161,13 @@ def test_disguised_words_are_restored_and_scored(spark):
     decoder = letters.Decoder(classifier.costs)
     for disguised in ("1d1ot", "i d i o t", "i.d.i.o.t", "idiiiiooot"):
         assert decoder.read(disguised) == ["idiot"]
+    for disguised in ("stuupid", "s_t_u_p_i_d", "s.t.u.p.1.d", "StUuPid!", "st-upid,"):
+        assert letters.words_of(disguised, decoder) == ["stupid"]
     scored = toxicity.with_toxicity(table, classifier).where("doc_id >= 300").collect()
     assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in scored)
+    hidden = [(0, "the moorron walks over the hills, a s_t_u_p_i_d 1.d.1.0.t"), (1, "the river runs over the hills, a green valley")]
+    scores = [r.toxicity for r in toxicity.with_toxicity(spark.createDataFrame(hidden, "doc_id long, text string"), classifier).collect()]
+    assert scores[0] > 0.5 > scores[1]
     new = [(0, "you are a m0r0n and an i d i o t on the hills"), (1, "the green hills"), (2, ""), (3, None)]
     scores = [r.toxicity for r in toxicity.with_toxicity(spark.createDataFrame(new, "doc_id long, text string"), classifier).collect()]
     assert scores[0] > 0.5 > max(scores[1:]) and scores[2] == scores[3]
