@@ -35,6 +35,10 @@ _ENCODED = re.compile(
     r"(?<![A-Za-z0-9+/_-])"
     r"(?:(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]{1,76}={0,2}|[A-Za-z0-9+/_-]{40,}={0,2})"
 )
+# Where a key in base64 may begin, also after an escaped line break; its lines; and what may part them.
+_KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\n))(?:M[A-P]|b3BlbnNz|AAAA)")
+_LINE = re.compile(r"([A-Za-z0-9+/]+)={0,2}")
+_BREAK = re.compile(r"[ \t]*(?:(?:\r?\n|(?:\\+r)?\\+n)[ \t]*)+")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
 _SEQUENCE, _INTEGER, _BIT_STRING, _OCTET_STRING, _OBJECT_ID, _NULL = 0x30, 0x02, 0x03, 0x04, 0x06, 0x05
@@ -104,6 +108,59 @@ def _is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
 
 
+def _lines(text: str, at: int, least: int) -> tuple[bytes, dict[int, int]]:
+    """Bytes of the base64 lines from ``at`` on, at least so many if there are, and where each line ends by characters so far."""
+    lines, ends, count = [], {}, 0
+    while count * 3 < least * 4 and (line := _LINE.match(text, at)):
+        lines.append(line[1])
+        count += len(line[1])
+        ends[count] = line.end()
+        if line.end() > line.end(1) or not (gap := _BREAK.match(text, line.end())):
+            break
+        at = gap.end()
+    whole = "".join(lines)
+    if len(whole) % 4 == 1:  # no bytes end here
+        whole = whole[:-1]
+    return base64.b64decode(whole + "=" * (-len(whole) % 4)), ends
+
+
+def _ssh_sizes(data: bytes) -> Iterator[int]:
+    """Sizes at which an OpenSSH key that starts ``data`` may end."""
+    private = data.startswith(b"openssh-key-v1\0")
+    at, fields, last = (15, 0, 5) if private else (0, 0, 0)
+    while at + 4 <= len(data):
+        if private and fields == 3:  # the number of public keys, which come before the private ones
+            last = 4 + int.from_bytes(data[at : at + 4], "big")
+            at, fields = at + 4, fields + 1
+            continue
+        at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields + 1
+        if at <= len(data) and (fields == last + 1 if private else fields >= 2):
+            yield at
+
+
+def _key_at(text: str, start: int) -> tuple[int, str] | None:
+    """End and kind of the key whose base64 starts here, in lines of any width. Its own lengths tell where it ends."""
+    head, _ = _lines(text, start, 20)
+    if len(head) < 20:
+        return None
+    if head[0] == _SEQUENCE:
+        n = head[1] & 0x7F if head[1] & 0x80 else 0
+        if n > 4 or head[2 + n] not in (_INTEGER, _SEQUENCE):
+            return None
+        sizes = [2 + n + (int.from_bytes(head[2 : 2 + n], "big") if n else head[1])]
+        data, ends = _lines(text, start, sizes[0])
+        kind, confirmed = "der_key", _is_der_key
+    elif head.startswith(b"openssh-key-v1\0") or head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
+        data, ends = _lines(text, start, len(text))
+        sizes, kind, confirmed = _ssh_sizes(data), "ssh_key", _is_ssh_key
+    else:
+        return None
+    for size in sizes:
+        if (end := ends.get(-(-size * 4 // 3))) and confirmed(data[:size]):
+            return end, kind
+    return None
+
+
 def _is_signed(header: str) -> bool:
     data = _decoded(header)
     try:
@@ -121,7 +178,16 @@ def secrets_in(text: str) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
+    keys, at = [], 0
+    while m := _KEY_START.search(text, at):
+        at = m.end()
+        if key := _key_at(text, m.start()):
+            at = key[0]
+            keys.append((m.start(), *key))
+    found += keys
     for m in _ENCODED.finditer(text):
+        if any(start < m.end() and m.start() < end for start, end, _ in keys):
+            continue
         data = _decoded(m[0])
         if data and _is_der_key(data):
             found.append((*m.span(), "der_key"))

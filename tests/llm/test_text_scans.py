@@ -78,6 +78,32 @@ def test_secrets_are_confirmed_by_their_structure():
     ]
 
 
+@pytest.mark.parametrize("width", [20, 48, 64, 76, 100, 5000])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n", "\\r\\n", "\n    "])
+def test_wrapped_keys_are_found_whole(width, line_break):
+    # All keys here are made up for the test.
+    rng = random.Random(2)
+
+    def fields(*parts):
+        return b"".join(len(p).to_bytes(4, "big") + p for p in parts)
+
+    inner = der(0x30, b"".join(der(2, rng.randbytes(n)) for n in (1, 256, 3, 256, 128, 128)))
+    algorithm = der(0x30, der(6, rng.randbytes(9)) + der(5, b""))
+    keys = {
+        der(0x30, der(2, b"\0") + algorithm + der(4, inner)): "der_key",
+        der(0x30, der(2, b"\1") + der(4, rng.randbytes(32))): "der_key",
+        b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1" + fields(rng.randbytes(51), rng.randbytes(136)): "ssh_key",
+        fields(b"ssh-rsa", b"\1\0\1", rng.randbytes(257)): "ssh_key",
+    }
+    for key, kind in keys.items():
+        line = base64.b64encode(key).decode()
+        block = line_break.join(line[i : i + width] for i in range(0, len(line), width))
+        for before, after in (("-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"), ("my\nkey", "and\nmore")):
+            text = f'{{"private_key": "{before}{line_break}{block}{line_break}{after}"}}'
+            start = text.index(block)
+            assert secret_scan.secrets_in(text) == [(start, start + len(block), kind)]
+
+
 def test_secrets_are_hidden(spark):
     rows = [(1, "a password=hunter22 b"), (2, None), (3, "clean")]  # made up for the test
     found = secret_scan.hide_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
