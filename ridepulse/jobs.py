@@ -565,9 +565,10 @@ def customer_segments_rfm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    """Churn probabilities; the model and its quality on the held-out month are saved in the run folder."""
     t = load_tables(spark, root, ["trips", "vehicles", "drivers", "ratings"])
     run = new_run_dir(spark, "driver_churn_model")
-    return models.driver_churn_model(t["trips"], t["vehicles"], t["drivers"], t["ratings"], f"{run}/model")
+    return models.driver_churn_model(t["trips"], t["vehicles"], t["drivers"], t["ratings"], f"{run}/model", f"{run}/quality")
 
 
 # Service and revenue assurance

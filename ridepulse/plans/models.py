@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import full_name, hour_index, month_label
-from ridepulse.operators.trips import completed_trips, vehicle_owners
+from ridepulse.operators.trips import COMPLETED, completed_trips, vehicle_owners
 from ridepulse.sources.workspace import materialize
 
 FORECAST_START = dt.date(2026, 9, 17)
@@ -116,11 +117,17 @@ def customer_segments_rfm(trips: DataFrame, customers: DataFrame, as_of: dt.date
 
 
 def driver_month_activity(trips, vehicles, drivers, ratings) -> DataFrame:
-    """Per driver and month with completed trips: trips, revenue and rating totals."""
-    rated = ratings.groupBy("trip_id").agg(F.sum("score").alias("s"), F.count("score").alias("k"))
+    """Per driver and month with completed trips: trips, revenue and totals of the ratings given by the month's end."""
+    rated = ratings.groupBy("trip_id", F.trunc("rated_at", "month").alias("rated_in")).agg(
+        F.sum("score").alias("s"), F.count("score").alias("k")
+    )
+    done = completed_trips(trips, "vehicle_id", "start_ts", "final_fare")
+    in_time = (
+        done.select("trip_id", F.trunc("start_ts", "month").alias("month")).join(rated, "trip_id")
+        .filter(F.col("rated_in") <= F.col("month")).groupBy("trip_id").agg(F.sum("s").alias("s"), F.sum("k").alias("k"))
+    )
     per_vehicle = (
-        completed_trips(trips, "vehicle_id", "start_ts", "final_fare")
-        .join(rated, "trip_id", "left")
+        done.join(in_time, "trip_id", "left")
         .groupBy("vehicle_id", month_label("start_ts").alias("month"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("final_fare").alias("revenue"),
              F.sum("s").alias("s"), F.sum("k").alias("k"))
@@ -135,42 +142,42 @@ def driver_month_activity(trips, vehicles, drivers, ratings) -> DataFrame:
 
 
 def full_months(trips: DataFrame) -> tuple[dt.date, dt.date] | None:
-    """First and last day of the months with trips on nine in ten of their days; None without any.
+    """First days of the first and last month with completed trips on both their first and last day; None without any.
 
     A few stray trips before or after the recorded period don't make a month.
     """
     day = F.to_date("start_ts")
     months = (
-        trips.select(day.alias("day")).distinct().groupBy(F.trunc("day", "month").alias("first"))
-        .agg(F.count("*").alias("days"), F.last_day(F.max("day")).alias("last"))
-        .filter(F.col("days") >= 0.9 * F.dayofmonth("last"))
-        .agg(F.min("first"), F.max("last")).first()
+        trips.filter(F.col("status") == COMPLETED).groupBy(F.trunc("start_ts", "month").alias("first"))
+        .agg(F.min(day).alias("from"), F.max(day).alias("to"))
+        .filter((F.col("from") == F.col("first")) & (F.col("to") == F.last_day("first")))
+        .agg(F.min("first"), F.max("first")).first()
     )
     return (months[0], months[1]) if months[0] else None
 
 
-def driver_churn_model(
-    trips, vehicles, drivers, ratings, model_path: str, period: tuple[dt.date, dt.date] | None = None
-) -> DataFrame:
-    """Probability that each driver active in the last month stops the month after.
-
-    Training pairs are (driver, month) with a following month in the data; the
-    label is 1 when the driver stops or nearly stops: fewer than half as many
-    completed trips in the next calendar month (none at all included).
-    Features: trips, revenue, mean rating, change on the previous month and
-    months active so far (a running count per driver). Only trips
-    inside ``period`` count; by default, the full months of the data. Logistic
-    regression, saved to ``model_path``.
+def driver_churn_model(trips, vehicles, drivers, ratings, model_path: str, quality_path: str) -> DataFrame:
+    """Probability that a driver churns after the last full month, and after the month before it.
+
+    A driver churns after a month with fewer than half as many completed trips
+    in the next calendar month (none at all included). The logistic regression
+    learns from months whose next one is over before the last full month
+    begins, so the month before the last is a fair test: ``quality_path`` gets
+    its number of drivers, how many churned, and how often a churning driver
+    has a higher probability than another (ties count half; null if all or
+    none churned). Features: trips, revenue per trip, mean rating, change on the
+    previous month and months active so far, each known by the month's end; trips
+    and change as logarithms, since churn is a matter of ratios. The model is
+    saved to ``model_path``. Without earlier months to learn from, every
+    probability is 0.5.
     """
-    period = period or full_months(trips)
+    period = full_months(trips)
     if period is None:
-        raise ValueError("the trips cover no full month")
-    lo = dt.datetime.combine(period[0], dt.time())
-    hi = dt.datetime.combine(period[1] + dt.timedelta(days=1), dt.time())
-    in_period = trips.filter(
-        (F.col("start_ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("start_ts") < F.lit(hi).cast("timestamp_ntz"))
+        raise ValueError("no month has completed trips on its first and last day")
+    first, last = (month.year * 12 + month.month for month in period)
+    act = driver_month_activity(
+        trips.filter(F.trunc("start_ts", "month").between(*map(F.lit, period))), vehicles, drivers, ratings
     )
-    act = driver_month_activity(in_period, vehicles, drivers, ratings)
     nxt = act.select("driver_id", (F.col("m_idx") - 1).alias("m_idx"), F.col("trips").alias("next_trips"))
     prv = act.select("driver_id", (F.col("m_idx") + 1).alias("m_idx"), F.col("trips").alias("prev_trips"))
     history = Window.partitionBy("driver_id").orderBy("m_idx").rowsBetween(Window.unboundedPreceding, 0)
@@ -179,9 +186,14 @@ def driver_churn_model(
         .join(nxt, ["driver_id", "m_idx"], "left")
         .join(prv, ["driver_id", "m_idx"], "left")
         .withColumn("avg_rating", F.coalesce(F.col("s") / F.col("k"), F.lit(0.0)))
-        .withColumn("revenue_d", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)))
-        .withColumn("trips_d", F.col("trips").cast("double"))
-        .withColumn("change", F.coalesce((F.col("trips") - F.col("prev_trips")) / F.col("prev_trips"), F.lit(0.0)))
+        .withColumn("mean_fare", F.coalesce(F.col("revenue").cast("double") / F.col("trips"), F.lit(0.0)))
+        .withColumn("log_trips", F.log1p("trips"))
+        .withColumn(
+            "change",
+            F.when(F.col("m_idx") == first, 0.0).otherwise(
+                F.log1p("trips") - F.log1p(F.coalesce(F.col("prev_trips"), F.lit(0)))
+            ),
+        )
         .withColumn(
             "label",
             F.when(F.coalesce(F.col("next_trips"), F.lit(0)) * 2 < F.col("trips"), 1.0).otherwise(0.0),
@@ -189,18 +201,28 @@ def driver_churn_model(
     )
     # One row per driver and month: materialise once for the several ML passes.
     feats = materialize(feats)
-    last = feats.agg(F.max("m_idx")).first()[0]
-    train = feats.filter(F.col("m_idx") < last)
-    score_rows = feats.filter(F.col("m_idx") == last)
-    cols = ["trips_d", "revenue_d", "avg_rating", "change", "months_active"]
-    model = MLPipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="keep"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
-    ]).fit(train)
-    model.write().overwrite().save(model_path)
-    return model.transform(score_rows).select(
-        "driver_id", "full_name", "month", F.col("trips").cast("long").alias("trips"),
-        vector_to_array("probability")[1].alias("churn_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_churn"),
-    )
+    train = feats.filter(F.col("m_idx") < last - 1)
+    scored = feats.filter(F.col("m_idx") >= last - 1)
+    if train.isEmpty():
+        scored = scored.withColumn("churn_probability", F.lit(0.5))
+    else:
+        cols = ["log_trips", "mean_fare", "avg_rating", "change", "months_active"]
+        model = MLPipeline(stages=[
+            VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="keep"),
+            StandardScaler(inputCol="raw", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
+        ]).fit(train)
+        model.write().overwrite().save(model_path)
+        scored = model.transform(scored).withColumn("churn_probability", vector_to_array("probability")[1])
+    held_out_quality(scored.filter(F.col("m_idx") == last - 1)).write.json(quality_path)
+    return scored.select("driver_id", "month", "churn_probability")
+
+
+def held_out_quality(scored: DataFrame) -> DataFrame:
+    """One row: drivers, how many churned, and the share of pairs that the probability puts in the right order."""
+    counts = scored.agg(F.count("*").alias("drivers"), F.coalesce(F.sum("label"), F.lit(0.0)).cast("long").alias("churned"))
+    drivers, churned = counts.first()
+    ordered = None
+    if 0 < churned < drivers:
+        ordered = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label", numBins=0).evaluate(scored)
+    return counts.withColumn("ordered_pairs", F.lit(ordered).cast("double")).coalesce(1)

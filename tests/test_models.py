@@ -45,11 +45,23 @@ def test_rfm_scores_are_in_range_and_frequency_counts_trips(spark):
     assert diff.isEmpty()
 
 
-def test_churn_scores_every_driver_active_in_the_last_month(spark):
-    folder = data_dir("sf0.01")
+def test_churn_scores_every_driver_active_in_the_last_two_months(spark):
+    folder = data_dir("sf0.1")
     t = load_tables(spark, folder, ["trips", "vehicles", "drivers", "ratings"])
-    path = os.path.join(tempfile.mkdtemp(prefix="run-model-"), "model")
-    scored = models.driver_churn_model(t["trips"], t["vehicles"], t["drivers"], t["ratings"], path)
+    run = tempfile.mkdtemp(prefix="run-model-")
+    scored = models.driver_churn_model(t["trips"], t["vehicles"], t["drivers"], t["ratings"], f"{run}/model", f"{run}/quality")
     assert scored.filter(~F.col("churn_probability").between(0.0, 1.0)).isEmpty()
-    assert scored.select("month").distinct().collect()[0]["month"] == "2026-09"
-    assert scored.count() == scored.select("driver_id").distinct().count()
+    active = models.driver_month_activity(t["trips"], t["vehicles"], t["drivers"], t["ratings"])
+    expected = active.filter(F.col("month").isin("2026-08", "2026-09")).select("driver_id", "month")
+    assert sorted(scored.select("driver_id", "month").collect()) == sorted(expected.collect())
+    assert PipelineModel.load(f"{run}/model") is not None
+    [quality] = spark.read.json(f"{run}/quality").collect()
+    assert quality.churned >= 20 and quality.ordered_pairs >= 0.65
+
+
+def test_churn_without_earlier_months_gives_even_chances(spark):
+    t = load_tables(spark, data_dir("sf0.01"), ["trips", "vehicles", "drivers", "ratings"])
+    trips = t["trips"].filter("start_ts >= '2026-08-01'")
+    run = tempfile.mkdtemp(prefix="run-model-")
+    scored = models.driver_churn_model(trips, t["vehicles"], t["drivers"], t["ratings"], f"{run}/model", f"{run}/quality")
+    assert {(r.month, r.churn_probability) for r in scored.collect()} == {("2026-08", 0.5), ("2026-09", 0.5)}
