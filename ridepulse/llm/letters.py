@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ LOOKS_LIKE = {
 _GAPS = " .-_*~'"
 # Costs of the channel, in nats.
 _SIGN, _GAP, _DOUBLE, _AGAIN = 0.7, 0.3, 2.0, 0.1
-_READINGS_KEPT = 12
+#: Strings of up to 40 characters whose readings a decoder keeps.
+_STRINGS_KEPT = 50_000
 
 
 def folded(text: str) -> str:
@@ -96,38 +98,48 @@ class Decoder:
 
     def __init__(self, costs: np.ndarray):
         self._costs = costs.tolist()
+        self._known = lru_cache(_STRINGS_KEPT)(self._likeliest)
 
     def read(self, disguised: str) -> list[str]:
         """The likeliest words behind a string, lower-case and without accents."""
-        text = folded(disguised) + "\n"
+        return self._known(disguised) if len(disguised) <= 40 else self._likeliest(disguised)
+
+    def _likeliest(self, disguised: str) -> list[str]:
+        text, costs = folded(disguised) + "\n", self._costs
         # Context of three symbols -> (cost, reading so far as a chain).
         best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
-        last = ""
-        for i, sign in enumerate(text):
-            readings: list[tuple[str, float]] = []
+        i, last = 0, ""
+        while i < len(text):
+            sign = text[i]
+            if len(best) == 1 and (run := _ONE_READING.match(text, i)) and sign != last:
+                [(context, (cost, chain))] = best.items()  # nothing to choose: costs don't matter
+                for letter in run[0][-3:]:
+                    context = (context * SYMBOLS + _symbol(letter)) % SYMBOLS**3
+                best, i, last = {context: (cost, (run[0], chain))}, run.end(), run[0][-1]
+                continue
+            readings: list[tuple[str, int, float]] = []
             if sign.isalpha():
-                readings.append((sign, 0.0))
+                readings.append((sign, _symbol(sign), 0.0))
                 if sign == last:
                     long = text[i - 2 : i - 1] == sign or text[i + 1] == sign
-                    readings.append(("", _AGAIN if long else _DOUBLE))
+                    readings.append(("", 0, _AGAIN if long else _DOUBLE))
             else:
-                readings += [(c, _SIGN) for c in LOOKS_LIKE.get(sign, "")]
-                readings.append((" ", 0.0))
+                readings += [(c, _symbol(c), _SIGN) for c in LOOKS_LIKE.get(sign, "")]
+                readings.append((" ", 0, 0.0))
                 if sign in _GAPS:
-                    readings.append(("", _GAP))
+                    readings.append(("", 0, _GAP))
             reached: dict[int, tuple[float, tuple | None]] = {}
             for context, (cost, chain) in best.items():
-                for letter, extra in readings:
+                for letter, symbol, extra in readings:
                     if letter == "" or letter == " " and context % SYMBOLS == 0:
                         to, total, path = context, cost + extra, chain
                     else:
-                        gram = context * SYMBOLS + _symbol(letter)
-                        to, total, path = gram % SYMBOLS**3, cost + extra + self._costs[gram], (letter, chain)
+                        gram = context * SYMBOLS + symbol
+                        to, total, path = gram % SYMBOLS**3, cost + extra + costs[gram], (letter, chain)
                     if to not in reached or total < reached[to][0]:
                         reached[to] = (total, path)
-            if len(reached) > _READINGS_KEPT:
-                reached = dict(sorted(reached.items(), key=lambda r: r[1][0])[:_READINGS_KEPT])
             best, last = reached, sign
+            i += 1
         chain, letters = min(best.values(), key=lambda r: r[0])[1], []
         while chain:
             letter, chain = chain
@@ -135,6 +147,8 @@ class Decoder:
         return "".join(reversed(letters)).split()
 
 
+#: Letters of which none is followed by itself.
+_ONE_READING = re.compile(r"(?:([^\W\d_])(?!\1))+")
 _WORD = re.compile(r"[^\W\d_]+")
 _LOOKALIKES = re.escape("".join(LOOKS_LIKE))
 #: A look-alike sign, a letter twice in a row, or a gap sign inside. Anything else has one reading.

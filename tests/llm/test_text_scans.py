@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import random
 import re
@@ -199,6 +200,38 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert scores[0] > 0.5 > max(scores[1:]) and scores[2] == scores[3]
 
 
+def test_the_decoder_finds_the_cheapest_of_all_readings():
+    # Letter costs and strings made up for the test.
+    rng = np.random.default_rng(6)
+    costs = rng.uniform(0, 6, letters.SYMBOLS**letters.ORDER)
+    costs[::letters.SYMBOLS] += 6  # blanks are dear, so letters are worth reading
+
+    @functools.cache
+    def cheapest(rest: str, context: int) -> tuple[float, str]:
+        if not rest:
+            return 0.0, ""
+        if rest[0].isalpha():
+            choices = [(rest[0], 0.0)]
+        else:
+            choices = [(c, letters._SIGN) for c in letters.LOOKS_LIKE.get(rest[0], "")] + [(" ", 0.0)]
+        choices += [("", letters._GAP)] if rest[0] in letters._GAPS else []
+        found = []
+        for letter, cost in choices:
+            to = context
+            if letter and not (letter == " " and context % letters.SYMBOLS == 0):
+                gram = context * letters.SYMBOLS + letters._symbol(letter)
+                cost, to = cost + costs[gram], gram % letters.SYMBOLS**3
+            more, word = cheapest(rest[1:], to)
+            found.append((cost + more, letter + word))
+        return min(found)
+
+    decoder = letters.Decoder(costs)
+    for _ in range(300):
+        text = "x" + "y".join("".join(rng.choice(list("1|0 -"), 7)) for _ in range(4)) + "z"
+        start = letters._symbol("x")
+        assert decoder.read(text) == ("x" + cheapest(text[1:] + "\n", start)[1]).split()
+
+
 def test_without_labels_every_score_is_a_half(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
