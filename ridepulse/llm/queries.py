@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import contamination, embeddings, packing, pseudonyms, records, repeats, secret_scan, sharding, simhash, toxicity
+from ridepulse.llm import contamination, embeddings, filter_audit, packing, pseudonyms, records, repeats, secret_scan, sharding, simhash, toxicity
 from ridepulse.llm.texts import use_small_batches, written
 from ridepulse.sources.tables import table_path
 from ridepulse.sources.workspace import new_run_dir
@@ -136,3 +136,13 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = stored(spark, folder, "documents").select("doc_id", "text")
     found = repeats.remove_repeats(docs).select("doc_id", "repeats")
     return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in each of their orders."""
+    docs = stored(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("part"))
+    labels = stored(spark, folder, "labels").groupBy("doc_id").agg(
+        F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good"), F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("toxic")
+    )
+    counts = filter_audit.failed_sets(docs, filter_audit.text_filters(F.col("text")), copies="E", labels=labels)
+    return filter_audit.audit_orders(counts, "ABCDE", ["good", "toxic"])
