@@ -6,8 +6,8 @@ taken from the longest, the plan looks for one, two or three available lengths
 that fill the rest of the sequence exactly, and uses that combination as often
 as the counts allow. What has no exact complement is filled with the longest
 piece that fits, again and again, with an exact complement taken as soon as
-there is one. Pieces are then numbered within their length and look up their
-place in the plan, each on its own.
+there is one. Pieces are numbered within their length and look up their place
+in the plan, each on its own.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridepulse.llm.texts import written
 from ridepulse.llm.tokens import word_tokens
 
 _RANK_BITS = 45
-#: Pieces of one length that are numbered in one task, about.
-_NUMBERED_ROWS = 1_000_000
 _TEXTS_AT_ONCE = 256
 
 
@@ -111,44 +111,55 @@ def _places(made: list[tuple[tuple[int, ...], int]]) -> tuple[np.ndarray, ...]:
     return tuple(np.array(sorted(runs), dtype=np.int64).reshape(-1, 3).T)
 
 
+def _numbered(pieces: DataFrame, length: str) -> DataFrame:
+    """``pieces`` with ``_task`` and ``_number``: the task that made a row, and its number there among rows of its length."""
+
+    @F.arrow_udf("struct<task: int, number: long>")
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        task, met = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            numbers = []
+            for n in batch.to_pylist():
+                numbers.append(met[n])
+                met[n] += 1
+            yield pa.StructArray.from_arrays([pa.array([task] * len(numbers), pa.int32()), pa.array(numbers, pa.int64())], names=["task", "number"])
+
+    made = pieces.withColumn("_made", number.asNondeterministic()(F.col(length)))
+    return made.select(*pieces.columns, F.col("_made.task").alias("_task"), F.col("_made.number").alias("_number"))
+
+
 def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences of ``capacity``.
 
     Lengths lie between 1 and ``capacity``; other rows, null lengths among them, take no
-    place and get nulls. ``pieces`` should be a stored table, since it is read twice.
-    Columns of the new names are replaced.
+    place and get nulls. The pieces are stored once, with their numbers, and stay where they
+    are: only counts are gathered, one for each length and task. Columns of the new names are
+    replaced; ``_task`` and ``_number`` are reserved.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    valid = F.col(length).between(1, capacity)
-    counts = {r[0]: r[1] for r in pieces.where(valid).groupBy(length).count().collect()}  # capacity rows at most
+    columns = pieces.columns
+    stored = written(_numbered(pieces, length), "pieces")
+    valid = stored.where(F.col(length).between(1, capacity))
+    per_task = written(valid.groupBy(length, "_task").count(), "piece_counts")
+    counts = {r[0]: r[1] for r in per_task.groupBy(length).agg(F.sum("count")).collect()}  # capacity rows at most
     starts, sequences, offsets = _places(plan(counts, capacity))
 
     @F.arrow_udf("struct<sequence_id: long, offset: long>")
     def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
-        key = (lengths.to_numpy(zero_copy_only=False).astype(np.int64) << _RANK_BITS) + numbers.to_numpy(zero_copy_only=False)
-        run = np.searchsorted(starts, key, side="right") - 1
+        none = numbers.is_null()
+        key = (lengths.fill_null(0).to_numpy().astype(np.int64) << _RANK_BITS) + numbers.fill_null(0).to_numpy()
+        run = np.maximum(np.searchsorted(starts, key, side="right") - 1, 0)
+        at = [x[run] if len(x) else np.zeros(len(key), np.int64) for x in (sequences, starts, offsets)]
         return pa.StructArray.from_arrays(
-            [pa.array(sequences[run] + key - starts[run]), pa.array(offsets[run])], names=["sequence_id", "offset"]
+            [pa.array(at[0] + key - at[1], mask=none.to_numpy(False)), pa.array(at[2], mask=none.to_numpy(False))], names=["sequence_id", "offset"]
         )
 
-    # A length may be very common, so its pieces are numbered in shares and the shares are shifted.
-    shares = max(counts.values(), default=0) // _NUMBERED_ROWS + 1
-    row = F.xxhash64(*pieces.columns)
-    shared = pieces.where(valid).withColumn("_share", F.pmod(row, F.lit(shares)))
-    numbered = shared.withColumn("_number", F.row_number().over(Window.partitionBy(length, "_share").orderBy(row)) - 1)
-    before = Window.partitionBy(length).orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = shared.groupBy(length, "_share").count().select(
-        length, "_share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_shift")
-    )
-    placed = numbered.join(shifts, [length, "_share"]).withColumn(
-        "_place", place(F.col(length), F.col("_number") + F.col("_shift"))
-    )
-    columns = pieces.columns
-    placed = placed.select(*columns, "_place.sequence_id", "_place.offset")
-    none = F.lit(None).cast("long")
-    return placed.unionByName(
-        pieces.where(~F.coalesce(valid, F.lit(False))).select(*columns, none.alias("sequence_id"), none.alias("offset"))
-    )
+    # Numbers go on from task to task. The shifts are stored, so Spark knows their size and sends
+    # them to all tasks only if they are few.
+    before = Window.partitionBy(length).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = written(per_task.select(length, "_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_shift")), "piece_shifts")
+    placed = stored.join(shifts, [length, "_task"], "left").withColumn("_place", place(F.col(length), F.col("_number") + F.col("_shift")))
+    return placed.select(*columns, "_place.sequence_id", "_place.offset")
 
 
 def pieces_of(docs: DataFrame, tokenizer: str, text: str = "text", size: int = 2048, end_id: int = 0) -> DataFrame:

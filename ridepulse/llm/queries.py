@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import contamination, embeddings, filter_audit, packing, pseudonyms, records, repeats, secret_scan, sharding, simhash, toxicity
+from ridepulse.llm import contamination, embeddings, filter_audit, language_model, packing, pseudonyms, records, repeats, secret_scan, sharding, simhash, toxicity
 from ridepulse.llm.texts import use_small_batches, written
 from ridepulse.sources.tables import table_path
 from ridepulse.sources.workspace import new_run_dir
@@ -51,7 +51,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = stored(spark, folder, "documents").select("doc_id", "text")
     pieces = packing.pieces_of(docs, vocabulary(), size=SEQUENCE_TOKENS)
     kept = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(written(kept, "pieces"), SEQUENCE_TOKENS)
+    return packing.pack(kept, SEQUENCE_TOKENS)
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,3 +146,11 @@ def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     )
     counts = filter_audit.failed_sets(docs, filter_audit.text_filters(F.col("text")), copies="E", labels=labels)
     return filter_audit.audit_orders(counts, "ABCDE", ["good", "toxic"])
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by single words and by word pairs, learnt from six documents in seven."""
+    docs = stored(spark, folder, "documents").select("doc_id", "text")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored, _ = language_model.score_texts(docs, trained=~held)
+    return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

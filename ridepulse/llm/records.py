@@ -51,7 +51,8 @@ def unframe(records: list[bytes]) -> list[bytes]:
     return data
 
 
-def _folder(path: str) -> tuple[fs.FileSystem, str]:
+def store_of(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder or file, and its path there."""
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
@@ -67,7 +68,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "d
     end = np.array([end_id], dtype="<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _folder(folder)
+        store, path = store_of(folder)
         part, tokens = TaskContext.get().partitionId(), word_tokens(tokenizer)
         name, out, position, before = f"part-{part:05d}-{uuid.uuid4().hex}.rec", None, 0, 0
         try:
@@ -124,7 +125,7 @@ def read_records(index: DataFrame, folder: str, width: int = 2) -> DataFrame:
     schema = T.StructType([*index.schema, T.StructField("ids", T.BinaryType())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _folder(folder)
+        store, path = store_of(folder)
         name, source = None, None
         for whole in batches:
             for i in range(0, whole.num_rows, _TEXTS_AT_ONCE):

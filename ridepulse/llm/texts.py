@@ -21,6 +21,8 @@ SLICE_BYTES = 1 << 18
 _VALUES_AT_ONCE = 256
 #: Size of the batches in which Spark hands rows to Python; its own default is 64 MB.
 BATCH_SIZE = "1m"
+#: Bytes of rows that a task holds while it writes them; Parquet's own default is 128 MB.
+WRITTEN_AT_ONCE = 16 << 20
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
@@ -44,7 +46,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Costly columns are then computed once, and a lost executor costs a reread only.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", WRITTEN_AT_ONCE).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from ridepulse.llm.letters import SPACED, Decoder, letter_model, words_of
 from ridepulse.llm.texts import values
 
-#: Labelled documents that the classifier is fitted on, and entries of its lexicon, at most.
+#: Labelled documents that the classifier is fitted on, at most; they also bound its lexicon.
 SAMPLE_ROWS = 20_000
-LEXICON_ROWS = 20_000
 _PARTS = 4
 #: Standard errors by which an entry's log odds are lowered, so that rare ones need more proof.
 _DOUBT = 3.0
@@ -143,10 +142,11 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     sums = [F.sum(F.col("n")[i]).alias(f"n{i}") for i in range(2 * _PARTS)]
     toxic_docs = sum((F.col(f"n{i}") for i in range(1, 2 * _PARTS, 2)), F.lit(0))
     clean_docs = sum((F.col(f"n{i}") for i in range(0, 2 * _PARTS, 2)), F.lit(0))
-    lift = (toxic_docs + 0.5) / (clean_docs + 0.5)
     counts = sample.mapInArrow(_counted(costs), "feature string, n array<long>").groupBy("feature").agg(*sums)
-    counts = counts.where((F.col("feature") == "") | (toxic_docs > 2))
-    rows = counts.orderBy(F.col("feature") != "", F.desc(F.log(lift) * toxic_docs), "feature").limit(LEXICON_ROWS).toArrow()
+    # The empty feature stands for all documents. Entries that are no more frequent in toxic ones have no weight.
+    in_all = counts.where("feature = ''").select(toxic_docs.alias("toxic"), clean_docs.alias("clean")).first() or (0, 0)
+    likelier = toxic_docs * max(in_all[1], 1) > clean_docs * max(in_all[0], 1)
+    rows = counts.where((F.col("feature") == "") | (toxic_docs > 2) & likelier).orderBy("feature").toArrow()
     if not rows.num_rows:
         sample.unpersist()
         return Classifier(costs.value, {}, (0.0, 0.0, 0.0))

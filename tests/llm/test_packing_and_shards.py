@@ -16,7 +16,6 @@ from tokenizers import Tokenizer
 
 from ridepulse.llm import packing, records, sharding
 from ridepulse.llm.checksums import crc32c, masked
-from ridepulse.llm.texts import written
 from ridepulse.llm.tokens import WordTokens
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -63,9 +62,8 @@ def test_plan_of_many_lengths_wastes_next_to_nothing():
     assert sum(times for _, times in packing.plan(Counter(lengths), 2048)) <= -(-sum(lengths) // 2048) + 1
 
 
-def test_packed_pieces_round_trip(odd_documents, monkeypatch):
-    monkeypatch.setattr(packing, "_NUMBERED_ROWS", 3)  # common lengths are numbered in shares
-    pieces = written(packing.pieces_of(odd_documents, VOCABULARY, size=64), "test_pieces")
+def test_packed_pieces_round_trip(odd_documents):
+    pieces = packing.pieces_of(odd_documents.repartition(5), VOCABULARY, size=64)
     assert pieces.columns == ["doc_id", "spans", "piece", "start", "length", "ids"]
     rows, places = packing.pack(pieces, 64).collect(), defaultdict(list)
     texts = defaultdict(list)
