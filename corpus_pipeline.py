@@ -46,7 +46,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces of the documents, each with its place in a training sequence."""
     pieces = packing.pieces_of(docs.select("doc_id", "text"), vocabulary(), size=SEQUENCE_TOKENS)
-    return packing.pack(written(pieces, "pieces"), SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [
