@@ -39,3 +39,28 @@ def previous_row_value(df: DataFrame, order: str, value: str, block: Column, nam
         .withColumn(name, F.when(F.col("_rp_first"), F.col("_rp_carry")).otherwise(F.col(name)))
         .drop("_rp_block", "_rp_first", "_rp_carry")
     )
+
+
+def last_before(df: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
+    """Add ``<value>_before`` for each of ``values``: the last non-null one of earlier rows of the same ``key``.
+
+    ``order`` is unique within a key. Rows are dealt by ranges of key and order, so a key with many
+    rows spans several tasks. Each range is looked through on its own. What it needs from
+    before is the last value of its first key in earlier ranges: one row for each range.
+    """
+    rows = materialize(df.repartitionByRange(key, *order).withColumn("_rp_range", F.spark_partition_id()))
+    earlier = Window.partitionBy("_rp_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.select("*", *[F.last(v, ignorenulls=True).over(earlier).alias(f"{v}_before") for v in values])
+    last = [F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(f"_rp_{v}") for v in values]
+    # Only the largest key of a range goes on in the next one.
+    ends = rows.groupBy("_rp_range").agg(F.max(key).alias(key)).join(
+        rows.groupBy("_rp_range", key).agg(*last), ["_rp_range", key]
+    )
+    ranges = rows.groupBy("_rp_range").agg(F.min(key).alias(key)).withColumn("_rp_first", F.lit(True))
+    so_far = Window.partitionBy(key).orderBy("_rp_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.join(ends, ["_rp_range", key], "full").select(
+        "_rp_range", key, *[F.last(f"_rp_{v}", ignorenulls=True).over(so_far).alias(f"_rp_{v}") for v in values]
+    )
+    return found.join(F.broadcast(carried), ["_rp_range", key], "left").select(
+        *df.columns, *[F.coalesce(f"{v}_before", f"_rp_{v}").alias(f"{v}_before") for v in values]
+    )

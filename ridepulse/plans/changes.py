@@ -32,7 +32,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
         .groupBy("trip_id")
         .agg(
             F.max_by(
-                F.struct("op", "after", "changed_at", "change_id"),
+                F.struct("op", "after", "changed_at", "change_id", "changed_by"),
                 F.struct("changed_at", "change_id"),
             ).alias("latest")
         )

@@ -7,8 +7,9 @@ from __future__ import annotations
 import pytest
 
 from helpers import compare, data_dir, duck_over
-from ridepulse import jobs
+from ridepulse import jobs, upkeep
 from ridepulse.plans import (
+    accounts,
     analyses,
     batches,
     changes,
@@ -20,6 +21,9 @@ from ridepulse.plans import (
     maintenance,
     notebook,
     pricing,
+    ratings,
+    refresh,
+    replay,
     reports,
     scorecards,
     service,
@@ -29,6 +33,11 @@ from ridepulse.sources import tables
 from ridepulse.streaming import changes as stream_changes
 
 CASES = {
+    "replay_trip_updates": (upkeep.replay_trip_updates, replay.REPLAY_TRIP_UPDATES_SQL),
+    "load_rating_batch": (upkeep.load_rating_batch, ratings.LOAD_RATING_BATCH_SQL),
+    "merge_duplicate_customers": (upkeep.merge_duplicate_customers, accounts.MERGE_DUPLICATE_CUSTOMERS_SQL),
+    "refresh_hourly_demand": (upkeep.refresh_hourly_demand, refresh.REFRESH_HOURLY_DEMAND_SQL),
+    "nightly_reporting_run": (upkeep.nightly_reporting_run, upkeep.NIGHTLY_REPORTING_RUN_SQL),
     "pickup_waiting_times": (jobs.pickup_waiting_times, fleet.PICKUP_WAITING_TIMES_SQL),
     "zone_balance": (jobs.zone_balance, fleet.ZONE_BALANCE_SQL),
     "driver_anomaly_report": (jobs.driver_anomaly_report, fleet.DRIVER_ANOMALY_REPORT_SQL),
