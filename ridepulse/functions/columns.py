@@ -80,8 +80,3 @@ def ratio_half_up(num, den, scale: int) -> Column:
     """
     q = col(num).cast("decimal(20,0)") / F.nullif(col(den), F.lit(0)).cast("decimal(20,0)")
     return F.round(q, scale)
-
-
-def collation_key(c, collation: str = "UNICODE_CI_AI_RTRIM") -> Column:
-    """Text under the store's collation: case, accents and trailing blanks ignored."""
-    return F.collate(col(c), collation)

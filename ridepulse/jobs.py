@@ -331,13 +331,17 @@ def apply_trip_changes(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.read_published(spark, run, "trips")
 
 
-def audit_fare_changes(spark: SparkSession, root: str, changed_by: str = fares.SYSTEM_USER) -> DataFrame:
-    """Diff trips before and after the change feed; append one audit row per changed trip."""
+def audit_fare_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Diff trips before and after the change feed; append one audit row per changed trip.
+
+    Time and user are those of the change that decides the trip's state.
+    """
     trips, trip_changes, fare_audit = _tables(spark, root, "trips", "trip_changes", "fare_audit")
     run = new_run_dir(spark, "audit_fare_changes")
     diff = fares.audit_fare_changes(trips, changes.apply_trip_changes(trips, trip_changes))
+    deciding = changes.latest_changes(trip_changes).select("trip_id", "latest.changed_at", "latest.changed_by")
     last_id = fare_audit.agg(F.max("audit_id")).first()[0] or 0
-    rows = fares.audit_rows(diff, last_id, dt.datetime.now(dt.timezone.utc), changed_by)
+    rows = fares.audit_rows(diff.join(deciding, "trip_id"), last_id, F.col("changed_at"), F.col("changed_by"))
     snapshots.write_table(rows, f"{run}/fare_audit_appended")
     snapshots.publish(
         spark, run, {"fare_audit": [tables_mod.table_path(root, "fare_audit"), f"{run}/fare_audit_appended"]}
@@ -439,10 +443,12 @@ def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def export_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Write the five extracts as quoted CSV and report the rows each holds."""
-    run = new_run_dir(spark, "export_extracts")
-    return extracts_io.export_all(spark, run, _extract_frames(spark, root))
+def export_extracts(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Write the five extracts as quoted CSV and report the rows each holds.
+
+    They lie in ``extracts`` under ``home``, where a later run replaces them; by default in a new folder.
+    """
+    return extracts_io.export_all(spark, home or new_run_dir(spark, "export_extracts"), _extract_frames(spark, root))
 
 
 def _extract_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -510,32 +516,34 @@ def fleet_in_use(spark: SparkSession, root: str) -> DataFrame:
     return fleet.fleet_in_use(read_table(spark, root, "trips"))
 
 
-# Streams (each run reads everything available, then stops)
+# Streams: each run reads everything available, then stops. A later run with the same ``home`` goes on
+# where the last one stopped; by default a run starts afresh in a new folder.
 
-def stream_validate_trips(spark: SparkSession, root: str) -> DataFrame:
+def stream_validate_trips(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     customers, vehicles = _tables(spark, root, "customers", "vehicles")
-    run = new_run_dir(spark, "stream_validate_trips")
+    run = home or new_run_dir(spark, "stream_validate_trips")
     stream_trips.validate_trips(spark, stream_path(root, "trips"), customers, vehicles, run)
     return stream_trips.clean_trips(spark, run)
 
 
-def stream_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_demand(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     (vehicles,) = _tables(spark, root, "vehicles")
-    run = new_run_dir(spark, "stream_hourly_demand")
+    run = home or new_run_dir(spark, "stream_hourly_demand")
     stream_trips.hourly_demand_stream(spark, stream_path(root, "trips"), vehicles, run)
     return stream_trips.current_hourly_demand(spark, run)
 
 
-def stream_fare_audit(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_fare_audit")
+def stream_fare_audit(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    run = home or new_run_dir(spark, "stream_fare_audit")
     stream_changes.fare_audit_stream(spark, stream_path(root, "trip_changes"), run)
     return stream_changes.audit_log(spark, run)
 
 
-def stream_apply_trip_changes(spark: SparkSession, root: str) -> DataFrame:
+def stream_apply_trip_changes(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     (trips,) = _tables(spark, root, "trips")
-    run = new_run_dir(spark, "stream_apply_trip_changes")
+    run = home or new_run_dir(spark, "stream_apply_trip_changes")
     stream_changes.upsert_changes_stream(spark, stream_path(root, "trip_changes"), run)
+    stream_changes.fold_changes(spark, trips, run)
     return stream_changes.current_trips(spark, trips, run)
 
 

@@ -69,8 +69,13 @@ def audit_fare_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def audit_rows(changes: DataFrame, next_audit_id_after: int, changed_at: dt.datetime, changed_by: str) -> DataFrame:
-    """Audit-log rows for fare changes, ids continuing after the largest existing id in trip order."""
+def audit_rows(
+    changes: DataFrame, next_audit_id_after: int, changed_at: dt.datetime | Column, changed_by: str | Column
+) -> DataFrame:
+    """Audit-log rows for fare changes, ids continuing after the largest existing id in trip order.
+
+    Time and user are the same for all rows, or columns of ``changes``.
+    """
     numbered = global_row_number(changes, [F.col("trip_id").asc()], "_n")
     return numbered.select(
         (F.lit(next_audit_id_after) + F.col("_n")).cast("long").alias("audit_id"),

@@ -168,15 +168,15 @@ def driver_churn_model(trips, vehicles, drivers, ratings, model_path: str, quali
     none churned). Features: trips, revenue per trip, mean rating, change on the
     previous month and months active so far, each known by the month's end; trips
     and change as logarithms, since churn is a matter of ratios. The model is
-    saved to ``model_path``. Without earlier months to learn from, every
-    probability is 0.5.
+    saved to ``model_path``. It learns from full months only. Without any to learn from, every
+    probability is 0.5; without a full month at all there are no rows.
     """
     period = full_months(trips)
     if period is None:
-        raise ValueError("no month has completed trips on its first and last day")
+        return trips.sparkSession.createDataFrame([], "driver_id bigint, month string, churn_probability double")
     first, last = (month.year * 12 + month.month for month in period)
     act = driver_month_activity(
-        trips.filter(F.trunc("start_ts", "month").between(*map(F.lit, period))), vehicles, drivers, ratings
+        trips.filter(F.trunc("start_ts", "month") <= F.lit(period[1])), vehicles, drivers, ratings
     )
     nxt = act.select("driver_id", (F.col("m_idx") - 1).alias("m_idx"), F.col("trips").alias("next_trips"))
     prv = act.select("driver_id", (F.col("m_idx") + 1).alias("m_idx"), F.col("trips").alias("prev_trips"))
@@ -190,7 +190,7 @@ def driver_churn_model(trips, vehicles, drivers, ratings, model_path: str, quali
         .withColumn("log_trips", F.log1p("trips"))
         .withColumn(
             "change",
-            F.when(F.col("m_idx") == first, 0.0).otherwise(
+            F.when(F.col("m_idx") <= first, 0.0).otherwise(
                 F.log1p("trips") - F.log1p(F.coalesce(F.col("prev_trips"), F.lit(0)))
             ),
         )
@@ -201,7 +201,7 @@ def driver_churn_model(trips, vehicles, drivers, ratings, model_path: str, quali
     )
     # One row per driver and month: materialise once for the several ML passes.
     feats = materialize(feats)
-    train = feats.filter(F.col("m_idx") < last - 1)
+    train = feats.filter(F.col("m_idx").between(first, last - 2))
     scored = feats.filter(F.col("m_idx") >= last - 1)
     if train.isEmpty():
         scored = scored.withColumn("churn_probability", F.lit(0.5))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,43 +38,24 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def _quoted(df: DataFrame, c: str):
-    """The value as text in double quotes (inner quotes doubled); null stays null.
-
-    A text value holding a line break or a control separator cannot be
-    written by this writer and fails the job instead of producing a malformed
-    file. Other types never hold quotes or line breaks.
-    """
-    text = F.col(c).cast("string")
-    if isinstance(df.schema[c].dataType, T.StringType):
-        text = F.when(
-            text.rlike("[\\r\\n\\x00\\x01]"),
-            F.raise_error(F.concat(F.lit(f"extract column {c} holds a line break: "), text)),
-        ).otherwise(F.replace(text, F.lit('"'), F.lit('""')))
-    return F.when(F.col(c).isNotNull(), F.concat(F.lit('"'), text, F.lit('"')))
+def _quoted(c: str) -> Column:
+    """The value as text in double quotes (inner quotes doubled); null is an empty field."""
+    text = F.replace(F.col(c).cast("string"), F.lit('"'), F.lit('""'))
+    return F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit(""))
 
 
 def write_extract(df: DataFrame, path: str) -> str:
     """Write ``df`` as quoted CSV, replacing an earlier extract at ``path``.
 
-    Each line is assembled here (values quoted with inner quotes doubled,
-    null as an empty field) into one column whose name is the quoted header
-    line; the CSV writer then only adds the header and line breaks, because
-    its delimiter never occurs in the text.
+    Lines are assembled here, since the CSV writer's own way to quote every value quotes nulls too.
+    The first line of each file has the header before it. Texts may hold line breaks.
     """
     header = ",".join(f'"{c}"' for c in df.columns)
-    line = F.concat_ws(",", *[F.coalesce(_quoted(df, c), F.lit("")) for c in df.columns])
-    (
-        df.select(line.alias(header))
-        .hint("rebalance")  # output files of the advisory size, whatever the input partitioning
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("escape", "")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    lines = df.select(F.concat_ws(",", *[_quoted(c) for c in df.columns]).alias("line"))
+    # Output files of the advisory size, whatever the input partitioning.
+    placed = lines.hint("rebalance").withColumn("id", F.monotonically_increasing_id())
+    first = F.col("id").bitwiseAND((1 << 33) - 1) == 0  # the low 33 bits are the place in the file
+    placed.select(F.when(first, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line"))).write.mode("overwrite").text(path)
     return path
 
 
@@ -87,7 +68,8 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", "\u0001")  # stands for an empty field; a quoted one is an empty text
+        .option("multiLine", True)
         .csv(path)
     )
 

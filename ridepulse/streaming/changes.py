@@ -10,14 +10,18 @@ newer one and replays change nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.plans.changes import distinct_changes, latest_changes, merge_latest
+from ridepulse.plans.changes import latest_changes, merge_latest
 from ridepulse.operators.trips import distinct_trip_rows
 from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
-from ridepulse.streaming.sinks import append_once, read_sink, run_to_end, write_batch
+from ridepulse.sources.snapshots import current_tables, publish_version
+from ridepulse.streaming.sinks import BATCH, each_once, read_sink, run_to_end, write_batch
 
+_ORDER = "struct<changed_at: timestamp_ntz, change_id: bigint>"
 AUDIT_COLUMNS = (
     "change_id", "trip_id", "old_base_fare", "new_base_fare", "old_final_fare", "new_final_fare",
     "changed_at", "changed_by",
@@ -57,10 +61,9 @@ def fare_audit_stream(spark: SparkSession, source: str, out_dir: str, max_files:
     """Append one audit row per logged fare change to ``out_dir/audit``, exactly once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = fare_changes(distinct_changes(batch)).withColumn("change_date", F.to_date("changed_at"))
-        append_once(rows, batch_id, f"{out_dir}/audit", "change_id", "change_date")
+        write_batch(fare_changes(batch), batch_id, f"{out_dir}/audit")
 
-    writer = change_stream(spark, source, max_files).writeStream.foreachBatch(handle)
+    writer = each_once(change_stream(spark, source, max_files), "change_id").writeStream.foreachBatch(handle)
     return run_to_end(writer, f"{out_dir}/_checkpoint")
 
 
@@ -87,21 +90,54 @@ def upsert_changes_stream(spark: SparkSession, source: str, out_dir: str, max_fi
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_changes(distinct_changes(batch)), batch_id, f"{out_dir}/upserts")
+        write_batch(latest_changes(batch), batch_id, f"{out_dir}/upserts")
 
     writer = change_stream(spark, source, max_files).writeStream.foreachBatch(handle)
     return run_to_end(writer, f"{out_dir}/_checkpoint")
 
 
-def current_trips(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
-    """The trips table now: the starting snapshot merged with the latest upsert per trip."""
-    ups = read_sink(spark, f"{out_dir}/upserts")
-    if ups is None:
-        return distinct_trip_rows(base).select(*TRIP_COLUMNS)
-    latest = ups.groupBy("trip_id").agg(
+def _folded(spark: SparkSession, base: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """(the trips last folded, each with the order of its latest change; the last batch in them)."""
+    paths = current_tables(spark, out_dir)[1].get("trips")
+    if not paths:
+        return distinct_trip_rows(base).select(*TRIP_COLUMNS, F.lit(None).cast(_ORDER).alias("changed")), -1
+    return spark.read.parquet(*paths), int(paths[0].rsplit("-", 1)[1]) - 1
+
+
+def _merged(spark: SparkSession, base: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    trips, last = _folded(spark, base, out_dir)
+    upserts = read_sink(spark, f"{out_dir}/upserts")
+    if upserts is None:
+        return trips, last
+    newest = upserts.agg(F.max(BATCH)).first()[0]
+    latest = upserts.where(F.col(BATCH) > last).groupBy("trip_id").agg(
         F.max_by("latest", F.struct("latest.changed_at", "latest.change_id")).alias("latest")
     )
-    return merge_latest(distinct_trip_rows(base), latest)
+    # A late change that is older than the one already folded in changes nothing.
+    order = F.struct("latest.changed_at", "latest.change_id").cast(_ORDER)
+    held = trips.select("trip_id", "changed")
+    latest = latest.join(held, "trip_id").where(F.col("changed").isNull() | (order > F.col("changed")))
+    merged = merge_latest(trips, latest.select("trip_id", "latest"))
+    orders = held.join(latest.select("trip_id", order.alias("_new")), "trip_id", "left").select(
+        "trip_id", F.coalesce("_new", "changed").alias("changed")
+    )
+    return merged.join(orders, "trip_id"), max(last, -1 if newest is None else newest)
+
+
+def fold_changes(spark: SparkSession, base: DataFrame, out_dir: str) -> None:
+    """Write the current trips as a new table, so that readers merge only later changes into it.
+
+    Readers go on with the old table until the new one is in force, and may finish with it after.
+    """
+    merged, last = _merged(spark, base, out_dir)
+    path = f"{out_dir}/trips/{uuid.uuid4().hex}-{last + 1}"
+    merged.write.parquet(path)
+    publish_version(spark, out_dir, {"trips": [path]})
+
+
+def current_trips(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
+    """The trips table now: the last folded one, or ``base``, with the latest later change of each trip."""
+    return _merged(spark, base, out_dir)[0].select(*TRIP_COLUMNS)
 
 
 # Reference query (DuckDB): the fare audit the stream must end with.

@@ -4,20 +4,18 @@ Every micro-batch writes its rows under ``<sink>/batch_id=<N>/`` with
 ``overwrite``, so when Spark replays an uncommitted batch after a failure or
 restart the replay replaces the partial output instead of adding to it.
 
-Exactly-once across batches is kept with the sink itself as the memory of
-what was written: a batch drops the keys already present in earlier batches.
-The sink is also partitioned by a date derived from the row (a repeat carries
-the same date), so that lookup only reads the earlier batches' folders for the
-dates the batch touches, and no state store has to remember every key ever seen.
+Rows that arrive again in a later batch are dropped by :func:`each_once` before they reach a
+sink. The keys seen so far lie in RocksDB on the executors' disks, with changes saved in the
+checkpoint, so a batch costs no more after many others.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame | None:
@@ -36,32 +34,25 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame | None:
     return None
 
 
-def append_once(batch: DataFrame, batch_id: int, sink: str, key: str, date_col: str) -> DataFrame:
-    """Write the batch rows whose ``key`` no earlier batch wrote; return them.
-
-    ``batch`` must already hold one row per key and carry ``date_col``.
-    """
-    spark = batch.sparkSession
-    prior = read_sink(spark, sink)
-    fresh = batch
-    if prior is not None:
-        dates = [r[0] for r in batch.select(date_col).distinct().collect()]
-        earlier = prior.filter((F.col(BATCH) < batch_id) & F.col(date_col).isin(dates)).select(key)
-        fresh = batch.join(earlier, key, "left_anti")
-    # Rebalance by date: few files per date, and AQE splits a date holding most of the batch.
-    fresh.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(
-        f"{sink}/{BATCH}={batch_id}"
-    )
-    return spark.read.schema(fresh.schema).parquet(f"{sink}/{BATCH}={batch_id}")
+def each_once(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of every ``key``; the stream's state store remembers the keys from batch to batch."""
+    return stream.dropDuplicates([key])
 
 
-def write_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
-    """Replace this batch's folder of ``sink`` with ``batch``."""
-    batch.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
+def write_batch(batch: DataFrame, batch_id: int, sink: str, by: str | None = None) -> None:
+    """Replace this batch's folder of ``sink`` with ``batch``, in folders for each value of ``by`` if given."""
+    writer = (batch.hint("rebalance", by) if by else batch).write.mode("overwrite")
+    (writer.partitionBy(by) if by else writer).parquet(f"{sink}/{BATCH}={batch_id}")
 
 
 def run_to_end(writer, checkpoint: str):
     """Start a stream that processes everything available now, and wait for it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    conf, key = SparkSession.active().conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(key, before)
     query.awaitTermination()
     return query

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridepulse.operators.trips import mean_half_up
 from ridepulse.plans.integrity import trip_rule_failures
 from ridepulse.schema import COMPLETED, SCHEMAS, TRIP_COLUMNS
-from ridepulse.streaming.sinks import BATCH, append_once, read_sink, run_to_end, write_batch
+from ridepulse.streaming.sinks import BATCH, each_once, read_sink, run_to_end, write_batch
 
 
 def trip_stream(
@@ -30,17 +30,14 @@ def validate_trips(
     each invalid one once in ``out_dir/quarantine`` with its failed rules."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = trip_rule_failures(batch, customers, vehicles).withColumn("start_date", F.to_date("start_ts"))
-        judged = judged.persist()
+        judged = trip_rule_failures(batch, customers, vehicles).persist()
         try:
-            append_once(judged.filter(F.size("failed_rules") == 0).drop("failed_rules"),
-                        batch_id, f"{out_dir}/clean", "trip_id", "start_date")
-            append_once(judged.filter(F.size("failed_rules") > 0),
-                        batch_id, f"{out_dir}/quarantine", "trip_id", "start_date")
+            write_batch(judged.filter(F.size("failed_rules") == 0).drop("failed_rules"), batch_id, f"{out_dir}/clean")
+            write_batch(judged.filter(F.size("failed_rules") > 0), batch_id, f"{out_dir}/quarantine")
         finally:
             judged.unpersist()
 
-    writer = trip_stream(spark, source, max_files).writeStream.foreachBatch(handle)
+    writer = each_once(trip_stream(spark, source, max_files), "trip_id").writeStream.foreachBatch(handle)
     return run_to_end(writer, f"{out_dir}/_checkpoint")
 
 
@@ -57,44 +54,32 @@ def hourly_demand_stream(
 ):
     """Keep completed trips, mean fare and distinct drivers per date and hour current.
 
-    Per micro-batch: the completed trips no earlier batch has seen (their ids
-    are kept in ``seen``, narrow and partitioned by date) are reduced to
-    partial sums per (date, hour, driver) in ``partials``; the hours the batch
-    touched are then recomputed from the partials alone (a few rows per active
-    driver and hour, not the trips) and written as the batch's version of
-    those hours. Later versions supersede earlier ones.
+    Per micro-batch: the completed trips no earlier batch has seen are reduced to partial sums per
+    (date, hour, driver) in ``partials``; the hours the batch touched are then recomputed from the
+    partials of their dates alone (a few rows per active driver and hour, not the trips) and written as
+    the batch's version of those hours. Later versions supersede earlier ones.
     """
-    seen_sink, partial_sink, result_sink = f"{out_dir}/seen", f"{out_dir}/partials", f"{out_dir}/result"
+    partial_sink, result_sink = f"{out_dir}/partials", f"{out_dir}/result"
     owners = vehicles.select("vehicle_id", "driver_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = (
-            batch.filter(F.col("status") == COMPLETED)
-            .select("trip_id", "vehicle_id", "start_ts", "final_fare")
-            .dropDuplicates(["trip_id"])
-            .withColumn("start_date", F.to_date("start_ts"))
-            .persist()
+        partial = (
+            batch.join(owners, "vehicle_id")
+            .groupBy(F.to_date("start_ts").alias("date"), F.hour("start_ts").alias("hour"), "driver_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("final_fare").alias("fare_sum"),
+                 F.count("final_fare").alias("fare_n"))
         )
-        try:
-            fresh_ids = append_once(done.select("trip_id", "start_date"), batch_id, seen_sink, "trip_id", "start_date")
-            fresh = done.join(fresh_ids.select("trip_id"), "trip_id", "left_semi")
-            partial = (
-                fresh.join(owners, "vehicle_id")
-                .groupBy(F.col("start_date").alias("date"), F.hour("start_ts").alias("hour"), "driver_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("final_fare").alias("fare_sum"),
-                     F.count("final_fare").alias("fare_n"))
-            )
-            write_batch(partial, batch_id, partial_sink)
-        finally:
-            done.unpersist()
+        write_batch(partial, batch_id, partial_sink, by="date")
         touched = read_sink(spark, f"{partial_sink}/{BATCH}={batch_id}")
         if touched is None:
             return
         hours = touched.select("date", "hour").distinct()
-        history = read_sink(spark, partial_sink).filter(F.col(BATCH) <= batch_id).join(hours, ["date", "hour"], "left_semi")
-        write_batch(hourly_from_partials(history), batch_id, result_sink)
+        dates = [r[0] for r in hours.select("date").distinct().collect()]
+        history = read_sink(spark, partial_sink).filter((F.col(BATCH) <= batch_id) & F.col("date").isin(dates))
+        write_batch(hourly_from_partials(history.join(hours, ["date", "hour"], "left_semi")), batch_id, result_sink)
 
-    writer = trip_stream(spark, source, max_files).writeStream.foreachBatch(handle)
+    done = trip_stream(spark, source, max_files).filter(F.col("status") == COMPLETED)
+    writer = each_once(done.select("trip_id", "vehicle_id", "start_ts", "final_fare"), "trip_id").writeStream.foreachBatch(handle)
     return run_to_end(writer, f"{out_dir}/_checkpoint")
 
 

@@ -1,4 +1,4 @@
-"""Test helpers: a DuckDB connection over a table folder and a result comparison
+"""Test helpers: a Spark session, a DuckDB connection over a table folder and a result comparison
 that treats decimals exactly and doubles with a relative tolerance."""
 
 from __future__ import annotations
@@ -7,10 +7,30 @@ import datetime as dt
 import glob
 import math
 import os
+import tempfile
 from decimal import Decimal
 
 import duckdb
 import pandas as pd
+from pyspark.sql import SparkSession
+
+
+def make_session() -> SparkSession:
+    spark = (
+        SparkSession.builder.master("local[8]")
+        .appName("ridepulse-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "8g")
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridepulse-test-"))
+    return spark
 
 
 def data_dir(scale: str) -> str:

@@ -8,9 +8,11 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from builders import drivers_df, trip, trips_df, vehicles_df
 from helpers import data_dir
 from ridepulse.functions.columns import hour_index
 from ridepulse.plans import demand, models
+from ridepulse.schema import SCHEMAS
 from ridepulse.sources.tables import load_tables, read_table
 
 
@@ -65,3 +67,12 @@ def test_churn_without_earlier_months_gives_even_chances(spark):
     run = tempfile.mkdtemp(prefix="run-model-")
     scored = models.driver_churn_model(trips, t["vehicles"], t["drivers"], t["ratings"], f"{run}/model", f"{run}/quality")
     assert {(r.month, r.churn_probability) for r in scored.collect()} == {("2026-08", 0.5), ("2026-09", 0.5)}
+
+
+def test_churn_scores_the_month_before_the_only_full_one(spark, tmp_path):
+    days = ["2026-06-20", "2026-07-01", "2026-07-31", "2026-08-02"]
+    trips = trips_df(spark, [trip(i, f"{d} 10:00:00", f"{d} 10:20:00") for i, d in enumerate(days)])
+    tables = vehicles_df(spark, [(1, 1, "sedan")]), drivers_df(spark, [(1, "Ana", "Ruiz", "active")]), spark.createDataFrame([], SCHEMAS["ratings"])
+    scored = models.driver_churn_model(trips, *tables, f"{tmp_path}/model", f"{tmp_path}/quality")
+    assert sorted(r.month for r in scored.collect()) == ["2026-06", "2026-07"]
+    assert models.driver_churn_model(trips.where("trip_id = 3"), *tables, f"{tmp_path}/m", f"{tmp_path}/q").collect() == []
