@@ -24,6 +24,7 @@ from ridepulse.plans import (
     fares,
     fleet,
     integrity,
+    languages,
     maintenance,
     models,
     notebook,
@@ -33,7 +34,7 @@ from ridepulse.plans import (
     service,
     sql_surface,
 )
-from ridepulse.schema import SCHEMAS, TRIP_COLUMNS, TRIP_REQUESTS
+from ridepulse.schema import LANGUAGE_WORDS, SCHEMAS, TRIP_COLUMNS, TRIP_REQUESTS
 from ridepulse.sources import extracts as extracts_io
 from ridepulse.sources import snapshots
 from ridepulse.sources import tables as tables_mod
@@ -602,6 +603,11 @@ def rating_comment_summary(spark: SparkSession, root: str) -> DataFrame:
     return service.rating_comment_summary(read_table(spark, root, "ratings"))
 
 
+def rating_comment_languages(spark: SparkSession, root: str) -> DataFrame:
+    words = spark.read.schema(LANGUAGE_WORDS).parquet(tables_mod.table_path(root, "language_words"))
+    return languages.rating_comment_languages(read_table(spark, root, "ratings"), words)
+
+
 def fare_mismatch_by_month(spark: SparkSession, root: str) -> DataFrame:
     return service.fare_mismatch_by_month(read_table(spark, root, "trips"))
 

@@ -46,3 +46,23 @@ def approx_spend_quartiles(spend: DataFrame, accuracy: int = 10_000) -> DataFram
 def approx_speed_percentiles(speeds: DataFrame, accuracy: int = 20_000) -> DataFrame:
     """Approximate speed percentiles of completed trips (rank error <= n / accuracy)."""
     return _percentiles(speeds, "speed_kmh", SPEED_PROBS, accuracy, "speed_kmh")
+
+
+# Sketches of 2^14 registers: a standard error of about 1%, in 8 KB where an hour has many riders.
+REACH_BITS = 14
+
+
+def hourly_reach(trips: DataFrame) -> DataFrame:
+    """A mergeable sketch of the riders of each date and hour; repeated trips leave it as it is."""
+    done = trips.filter(F.col("status") == COMPLETED)
+    return done.groupBy(F.to_date("start_ts").alias("date"), F.hour("start_ts").alias("hour")).agg(
+        F.hll_sketch_agg("customer_id", REACH_BITS).alias("riders")
+    )
+
+
+def rider_reach(hours: DataFrame) -> DataFrame:
+    """Distinct riders per day and month, estimated from the hours' sketches alone."""
+    merged = F.hll_sketch_estimate(F.hll_union_agg("riders")).alias("riders_estimate")
+    days = hours.groupBy(F.lit("day").alias("period"), F.col("date").alias("period_start")).agg(merged)
+    months = hours.groupBy(F.lit("month").alias("period"), F.trunc("date", "month").alias("period_start")).agg(merged)
+    return days.unionByName(months)

@@ -113,6 +113,9 @@ TRIP_REQUESTS = _struct(
     ("trip_id", T.LongType()),
 )
 
+# Words by which languages are told apart; kept outside the operational store.
+LANGUAGE_WORDS = _struct(("word_id", T.LongType()), ("language", T.StringType()), ("word", T.StringType()))
+
 # The six tables of the operational store, in declaration order.
 STORE_TABLES = ("drivers", "vehicles", "customers", "trips", "ratings", "fare_audit")
 

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridepulse.plans import accounts, changes, extracts, integrity, ratings, refresh, replay, reports, store
+from ridepulse.plans import accounts, approx, changes, extracts, findings, integrity, ratings, refresh, replay, reports, store
 from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
 from ridepulse.sources import snapshots
-from ridepulse.sources.tables import load_tables
+from ridepulse.sources.tables import load_tables, read_table
 from ridepulse.sources.workspace import new_run_dir
 
 REPLAY_AUDIT_SCHEMA = (
@@ -120,6 +120,34 @@ def refresh_hourly_demand(spark: SparkSession, root: str, home: str | None = Non
     return changed.select("date", "hour", "action", *refresh.MEASURES)
 
 
+def refresh_integrity_findings(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Bring the published integrity findings up to date with the change feed; return those that appeared or vanished.
+
+    Without published findings, those on the tables before the changes are published first.
+    """
+    home = home or new_run_dir(spark, "refresh_integrity_findings")
+    t = load_tables(spark, root)
+    version, tables = snapshots.current_tables(spark, home)
+    if "findings" not in tables:
+        tables = {"findings": [snapshots.write_new(findings.as_first_set(findings.all_findings(t)), home, "findings")]}
+        version = snapshots.publish_version(spark, home, tables)
+    published = findings.holding(snapshots.read_current(spark, home, "findings", findings.SETS_SCHEMA))
+    changed = findings.changed_findings(published, t, read_table(spark, root, "trip_changes"))
+    written = snapshots.write_new(changed.withColumn("version", F.lit(version).cast("long")), home, "findings")
+    changed = spark.read.schema(findings.SETS_SCHEMA).parquet(written)
+    if not changed.isEmpty():
+        snapshots.publish_version(spark, home, {"findings": [*tables["findings"], written]})
+    return changed.drop("version")
+
+
+def rider_reach_rollup(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Publish a sketch of each hour's riders; return estimates per day and month made from the sketches."""
+    home = home or new_run_dir(spark, "rider_reach_rollup")
+    hours = approx.hourly_reach(read_table(spark, root, "trips"))
+    snapshots.publish_version(spark, home, {"hourly_reach": [snapshots.write_new(hours, home, "hourly_reach")]})
+    return approx.rider_reach(snapshots.read_current(spark, home, "hourly_reach", hours.schema))
+
+
 def nightly_reporting_run(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Apply the change feed, set invalid trips aside and refresh the reports; return a summary per day.
 

@@ -16,8 +16,10 @@ from ridepulse.plans import (
     demand,
     extracts,
     fares,
+    findings,
     fleet,
     integrity,
+    languages,
     maintenance,
     notebook,
     pricing,
@@ -33,6 +35,8 @@ from ridepulse.sources import tables
 from ridepulse.streaming import changes as stream_changes
 
 CASES = {
+    "refresh_integrity_findings": (upkeep.refresh_integrity_findings, findings.REFRESH_INTEGRITY_FINDINGS_SQL),
+    "rating_comment_languages": (jobs.rating_comment_languages, languages.RATING_COMMENT_LANGUAGES_SQL),
     "replay_trip_updates": (upkeep.replay_trip_updates, replay.REPLAY_TRIP_UPDATES_SQL),
     "load_rating_batch": (upkeep.load_rating_batch, ratings.LOAD_RATING_BATCH_SQL),
     "merge_duplicate_customers": (upkeep.merge_duplicate_customers, accounts.MERGE_DUPLICATE_CUSTOMERS_SQL),

@@ -13,10 +13,10 @@ from builders import customers_df, drivers_df, trip, trips_df, ts
 from helpers import data_dir
 from ridepulse import jobs, upkeep
 from ridepulse.operators.sequence import last_before
-from ridepulse.plans import accounts, refresh, replay
-from ridepulse.schema import SCHEMAS
+from ridepulse.plans import accounts, findings, languages, refresh, replay
+from ridepulse.schema import LANGUAGE_WORDS, SCHEMAS
 from ridepulse.sources import extracts, snapshots
-from ridepulse.sources.tables import read_table
+from ridepulse.sources.tables import load_tables, read_table
 from ridepulse.streaming import changes as stream_changes
 from ridepulse.streaming import trips as stream_trips
 from ridepulse.streaming.sinks import read_sink
@@ -130,6 +130,38 @@ def test_refreshed_demand_is_that_of_the_changed_trips(spark, tmp_path):
     assert now.exceptAll(wanted).isEmpty() and wanted.exceptAll(now).isEmpty()
 
 
+def test_refreshed_findings_are_those_of_the_changed_tables(spark, tmp_path):
+    folder, home = data_dir("sf0.001"), str(tmp_path)
+    assert upkeep.refresh_integrity_findings(spark, folder, home).where("change = 'new'").count() > 0
+    assert upkeep.refresh_integrity_findings(spark, folder, home).isEmpty()
+    wanted = findings.all_findings({**load_tables(spark, folder), "trips": jobs.apply_trip_changes(spark, folder)})
+    now = findings.holding(snapshots.read_current(spark, home, "findings", findings.SETS_SCHEMA))
+    assert now.exceptAll(wanted).isEmpty() and wanted.exceptAll(now).isEmpty()
+
+
+def test_reach_of_days_and_months_is_near_the_exact_one(spark):
+    folder = data_dir("sf0.1")
+    done = read_table(spark, folder, "trips").where("status = 'completed'")
+    exact = {}
+    for period, start in (("day", F.to_date("start_ts")), ("month", F.to_date(F.trunc("start_ts", "month")))):
+        rows = done.groupBy(start.alias("start")).agg(F.count_distinct("customer_id").alias("n")).collect()
+        exact |= {(period, r.start): r.n for r in rows}
+    found = {(r.period, r.period_start): r.riders_estimate for r in upkeep.rider_reach_rollup(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    off = {k: abs(found[k] / exact[k] - 1) for k in exact}
+    assert all(v <= 0.05 for v in off.values())
+
+
+def test_comments_have_the_language_that_lists_most_of_their_words(spark):
+    # Made-up comments and lists.
+    lists = [("en", "The "), ("en", "car"), ("en", "car"), ("es", "café"), ("es", "car"), ("pt", "cafe\u0301"), ("pt", "bom")]
+    words = spark.createDataFrame([(i, *w) for i, w in enumerate(lists)], LANGUAGE_WORDS)
+    comments = [(5, "the CAR!"), (5, "car"), (5, "\u00a0\n"), (5, None), (4, "cafe\u0301 bom-bom"), (9, "42"), (None, "café")]
+    ratings = spark.createDataFrame([(i, 1, 1, 1, s, c, None) for i, (s, c) in enumerate(comments)], SCHEMAS["ratings"])
+    got = sorted(map(tuple, languages.rating_comment_languages(ratings, words).collect()))
+    assert got == [("4", "pt", 1, 1.0), ("5", "en", 1, 0.5), ("5", "unknown", 1, 0.5), ("invalid", "unknown", 2, 1.0)]
+
+
 def test_nightly_run_replaces_its_tables_or_leaves_them(spark, tmp_path, monkeypatch):
     folder, home = data_dir("sf0.001"), str(tmp_path)
     first = sorted(map(tuple, upkeep.nightly_reporting_run(spark, folder, home).collect()))
