@@ -143,9 +143,9 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     toxic_docs = sum((F.col(f"n{i}") for i in range(1, 2 * _PARTS, 2)), F.lit(0))
     clean_docs = sum((F.col(f"n{i}") for i in range(0, 2 * _PARTS, 2)), F.lit(0))
     counts = sample.mapInArrow(_counted(costs), "feature string, n array<long>").groupBy("feature").agg(*sums)
-    # The empty feature stands for all documents. Entries that are no more frequent in toxic ones have no weight.
-    in_all = counts.where("feature = ''").select(toxic_docs.alias("toxic"), clean_docs.alias("clean")).first() or (0, 0)
-    likelier = toxic_docs * max(in_all[1], 1) > clean_docs * max(in_all[0], 1)
+    # Entries that are no more frequent in toxic documents have no weight. The empty feature stands for all documents.
+    n_toxic, n_clean = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    likelier = toxic_docs * n_clean > clean_docs * n_toxic
     rows = counts.where((F.col("feature") == "") | (toxic_docs > 2) & likelier).orderBy("feature").toArrow()
     if not rows.num_rows:
         sample.unpersist()
