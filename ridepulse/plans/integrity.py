@@ -29,6 +29,7 @@ from ridepulse.schema import (
     TRIP_STATUSES,
     VEHICLE_TYPES,
 )
+from ridepulse.sources.workspace import materialize
 
 # Columns the store declares NOT NULL, per table.
 REQUIRED = {
@@ -183,26 +184,29 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows sharing a unique key value with another distinct row.
 
     Text keys compare folded (case, accents, trailing blanks ignored). Exact
-    repeated rows are one row. Rows are first counted per key, which moves keys
-    only. Whole rows are compared just for keys that occur more than once: such
+    repeated rows are one row. A table is read twice, for all its keys together: once
+    for the keys alone, and once for the rows under keys that occur more than once. Such
     a key is shared when its smallest and largest row differ.
     """
     parts = []
-    for table, column in UNIQUE_KEYS:
+    for table in dict.fromkeys(name for name, _ in UNIQUE_KEYS):
         df = tables[table]
-        keyed = df.withColumn("_k", key_of(df, column)).filter(F.col("_k").isNotNull())
-        whole = F.struct(*[F.col(c) for c in df.columns])
-        several = keyed.groupBy("_k").count().filter("count > 1").select("_k")
+        keys = [
+            F.struct(F.lit(column).alias("key_name"), key_of(df, column).cast("string").alias("_k"))
+            for name, column in UNIQUE_KEYS if name == table
+        ]
+        keyed = df.select(F.struct(*df.columns).alias("_row"), F.inline(F.array(*keys))).filter(F.col("_k").isNotNull())
+        several = keyed.groupBy("key_name", "_k").count().filter("count > 1").select("key_name", "_k")
+        again = materialize(keyed.join(several, ["key_name", "_k"], "left_semi"))
         shared = (
-            keyed.join(several, "_k", "left_semi")
-            .groupBy("_k")
-            .agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+            again.groupBy("key_name", "_k")
+            .agg(F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
             .filter(F.col("_lo") != F.col("_hi"))
-            .select("_k")
+            .select("key_name", "_k")
         )
         parts.append(
-            keyed.select("_k", ROW_ID[table]).join(shared, "_k", "left_semi").select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("key_name"), _row_id(table)
+            again.join(shared, ["key_name", "_k"], "left_semi").select(
+                F.lit(table).alias("table_name"), "key_name", F.col(f"_row.{ROW_ID[table]}").alias("row_id")
             )
         )
     return _union(parts).distinct()

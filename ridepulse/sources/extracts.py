@@ -47,18 +47,32 @@ def _quoted(c: str) -> Column:
 def write_extract(df: DataFrame, path: str) -> str:
     """Write ``df`` as quoted CSV, replacing an earlier extract at ``path``.
 
-    Lines are assembled here, since the CSV writer's own way to quote every value quotes nulls too.
-    The first line of each file has the header before it. Texts may hold line breaks.
+    Records are assembled here and written as text: the CSV writer quotes nulls too if it quotes every
+    value, and can't leave line breaks inside a text alone. The first record of each file has the header
+    before it; without records there is none.
     """
     header = ",".join(f'"{c}"' for c in df.columns)
-    lines = df.select(F.concat_ws(",", *[_quoted(c) for c in df.columns]).alias("line"))
+    records = df.select(F.concat_ws(",", *[_quoted(c) for c in df.columns]).alias("record"))
     # Output files of the advisory size, whatever the input partitioning.
-    placed = lines.hint("rebalance").withColumn("id", F.monotonically_increasing_id())
+    placed = records.hint("rebalance").withColumn("id", F.monotonically_increasing_id())
     first = F.col("id").bitwiseAND((1 << 33) - 1) == 0  # the low 33 bits are the place in the file
-    placed.select(F.when(first, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line"))).write.mode("overwrite").text(path)
+    whole = F.when(first, F.concat(F.lit(header + "\n"), "record")).otherwise(F.col("record"))
+    placed.select(whole).write.mode("overwrite").text(path)
+    _name_as_csv(df.sparkSession, path)
     return path
 
 
+def _name_as_csv(spark: SparkSession, path: str) -> None:
+    """Give the text files just written to ``path`` the ending that readers of CSV look for."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for file in store.listStatus(folder):
+        name = file.getPath().getName()
+        if name.endswith(".txt"):
+            store.rename(file.getPath(), hadoop.Path(folder, name.removesuffix(".txt") + ".csv"))
+
+
 def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a quoted CSV extract with an explicit schema, failing on bad rows."""
     return (

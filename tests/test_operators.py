@@ -104,8 +104,8 @@ def test_extract_round_trip_keeps_nulls_quotes_and_values(spark):
     assert '"2",,' in text
     assert '"1","Ana ""La"" Ruiz, Jr",' in text
     broken = spark.createDataFrame([(1, "two\nlines", None)], "customer_id bigint, full_name string, total_spend decimal(18,2)")
-    with pytest.raises(Exception, match="line break"):
-        extracts_io.write_extract(broken, os.path.join(folder, "broken"))
+    path = extracts_io.write_extract(broken, os.path.join(folder, "broken"))
+    assert [tuple(r) for r in extracts_io.read_extract(spark, path, broken.schema).collect()] == [(1, "two\nlines", None)]
 
 
 def test_export_reports_rows_equal_to_queries(spark):

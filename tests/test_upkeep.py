@@ -185,7 +185,7 @@ def test_nightly_run_replaces_its_tables_or_leaves_them(spark, tmp_path, monkeyp
 
 def test_extracts_keep_every_text_and_are_replaced(spark, tmp_path):
     # Made-up names with all that CSV finds hard.
-    names = ['a "b" c', "two\nlines", "r\r\nn", ",", "", None, " x ", "é", '"', "\\"]
+    names = ['a "b" c', "two\nlines", "\n\n # a\n b \n", "r\r\nn", ",", "", None, " x ", "é", '"', "\\"]
     table = spark.createDataFrame([(i, n, Decimal(i)) for i, n in enumerate(names)], extracts.EXTRACT_SCHEMAS["customer_spend"])
     for rows in (table.repartition(3), table.where("customer_id < 4"), table.where("false")):
         path = extracts.write_extract(rows, str(tmp_path / "extract"))
