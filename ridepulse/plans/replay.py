@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from ridepulse.operators.ranking import global_row_number
 from ridepulse.operators.sequence import last_before
-from ridepulse.operators.trips import distinct_trips
+from ridepulse.operators.trips import distinct_trip_rows, distinct_trips
 from ridepulse.plans.changes import distinct_changes, merge_latest
-from ridepulse.operators.trips import distinct_trip_rows
 
 UNKNOWN, REJECTED, APPLIED = "unknown_trip", "rejected", "applied"
 
