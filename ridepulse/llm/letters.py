@@ -27,13 +27,13 @@ ORDER = 4
 #: Letters that a sign may stand for.
 LOOKS_LIKE = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e",
+    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "#": "h",
 }
 _GAPS = " .-_*~'"
 # Costs of the channel, in nats.
-_SIGN, _GAP, _DOUBLE, _AGAIN = 0.7, 0.3, 2.0, 0.1
-#: Strings of up to 40 characters whose readings a decoder keeps.
-_STRINGS_KEPT = 50_000
+_SIGN, _GAP, _DOUBLE, _AGAIN, _STARRED = 0.7, 0.3, 2.0, 0.1, 1.0
+#: Readings that a decoder keeps, of strings up to _LONGEST characters. No word is longer, so only these have starred letters.
+_STRINGS_KEPT, _LONGEST = 50_000, 40
 
 
 def folded(text: str) -> str:
@@ -102,10 +102,12 @@ class Decoder:
 
     def read(self, disguised: str) -> list[str]:
         """The likeliest words behind a string, lower-case and without accents."""
-        return self._known(disguised) if len(disguised) <= 40 else self._likeliest(disguised)
+        return self._known(disguised) if len(disguised) <= _LONGEST else self._likeliest(disguised)
 
     def _likeliest(self, disguised: str) -> list[str]:
         text, costs = folded(disguised) + "\n", self._costs
+        lettered = any(map(str.isalpha, text))
+        starred = {i for m in _STARS.finditer(text) for i in range(*m.span())} if len(text) <= _LONGEST + 1 else ()
         # Context of three symbols -> (cost, reading so far as a chain).
         best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         i, last = 0, ""
@@ -125,7 +127,10 @@ class Decoder:
                     readings.append(("", 0, _AGAIN if long else _DOUBLE))
             else:
                 readings += [(c, _symbol(c), _SIGN) for c in LOOKS_LIKE.get(sign, "")]
-                readings.append((" ", 0, 0.0))
+                if i in starred:
+                    readings += [(chr(96 + symbol), symbol, _STARRED) for symbol in range(1, OTHER)]
+                if lettered or not readings:  # without any letter, the signs are the word
+                    readings.append((" ", 0, 0.0))
                 if sign in _GAPS:
                     readings.append(("", 0, _GAP))
             reached: dict[int, tuple[float, tuple | None]] = {}
@@ -153,12 +158,24 @@ _WORD = re.compile(r"[^\W\d_]+")
 _LOOKALIKES = re.escape("".join(LOOKS_LIKE))
 #: A look-alike sign, a letter twice in a row, or a gap sign inside. Anything else has one reading.
 _AMBIGUOUS = re.compile(rf"[{_LOOKALIKES}]|([^\W\d_])\1|[^\W_][.\-_*~']+[^\W_]")
-#: Four or more single letters or signs in a row.
-SPACED = re.compile(rf"(?<!\S)[\w{_LOOKALIKES}](?:[ ][\w{_LOOKALIKES}]){{3,}}(?!\S)")
+#: One or two stars between letters; where letters stand one by one between stars, the stars are gaps.
+_STARS = re.compile(r"(?<=[^\W_])(?<!\*[^\W_])\*{1,2}(?=[^\W_])(?![^\W_]\*)")
+#: A word of three letters or more, all of them written as signs.
+_SIGNS_ONLY = re.compile(rf"(?:[{_LOOKALIKES}][.\-_*~']*){{3,}}")
+#: Three or more single letters or signs in a row, with any blanks between them and other signs around.
+_SPACED = re.compile(rf"(?<!\S)[(\[\"']*[\w{_LOOKALIKES}](?:\s+[\w{_LOOKALIKES}]){{2,}}[^\w\s]*(?!\S)")
+_AFTER_WORDS = "?.,;:%*&#)[]\"'"
 
 
 def words_of(token: str, decoder: Decoder) -> list[str]:
     """The words of a string without white space, restored where it has several readings."""
-    token = folded(token).rstrip("?.,;:%*&#)[]\"'")
+    token = folded(token).rstrip(_AFTER_WORDS)
     words = _WORD.findall(token)
-    return decoder.read(token) if words and _AMBIGUOUS.search(token) else words
+    disguised = _AMBIGUOUS.search(token) if words else _SIGNS_ONLY.fullmatch(token)
+    return decoder.read(token) if disguised else words
+
+
+def spaced_words(text: str, decoder: Decoder) -> Iterator[str]:
+    """The words of a text that are written letter by letter, with blanks between the letters."""
+    for letters in _SPACED.findall(text):
+        yield from decoder.read(" ".join(letters.split()).rstrip(_AFTER_WORDS))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.llm.letters import SPACED, Decoder, letter_model, words_of
+from ridepulse.llm.letters import Decoder, letter_model, spaced_words, words_of
 from ridepulse.llm.texts import values
 
 #: Labelled documents that the classifier is fitted on, at most; they also bound its lexicon.
@@ -38,8 +38,7 @@ def _features(word: str) -> list[str]:
 
 def _restored(text: str, decoder: Decoder) -> Iterator[str]:
     """The words of a text, in no order; those of equal tokens once."""
-    for spaced in SPACED.findall(text):
-        yield from decoder.read(spaced)
+    yield from spaced_words(text, decoder)
     for token in set(text.split()):
         yield from words_of(token, decoder)
 
@@ -60,7 +59,7 @@ class _Evidence:
         self._decoder, self._weights, self._kept = decoder, weights, kept
         self._known: dict[str, float] = {}
 
-    def _weight(self, words: list[str]) -> float:
+    def _weight(self, words: Iterable[str]) -> float:
         get = self._weights.get
         return sum(max(get(f, 0.0) for f in _features(w)) for w in words)
 
@@ -71,9 +70,7 @@ class _Evidence:
             known.clear()
         for token in set(tokens).difference(known):
             known[token] = self._weight(words_of(token, self._decoder))
-        total = sum(map(known.__getitem__, tokens))
-        for spaced in SPACED.findall(text):
-            total += self._weight(self._decoder.read(spaced))
+        total = sum(map(known.__getitem__, tokens)) + self._weight(spaced_words(text, self._decoder))
         return math.log1p(total), math.log1p(100 * total / max(1, len(tokens)))
 
 

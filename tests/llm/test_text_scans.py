@@ -200,6 +200,24 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert scores[0] > 0.5 > max(scores[1:]) and scores[2] == scores[3]
 
 
+def test_every_kind_of_disguise_is_read(spark):
+    # Rude words and their disguises made up for the test.
+    text = "the stupid idiot said shit and the ass said fuck to a slur of mine. " * 3
+    decoder = letters.Decoder(letters.letter_model(spark.createDataFrame([(text,)], "text string")))
+    for disguised, word in {
+        "@$$": "ass", "455": "ass", "4$$,": "ass", "$#!7": "shit", "st*pid": "stupid", "f*ck": "fuck", "f**k!": "fuck", "s*t*u*p*i*d": "stupid",
+    }.items():
+        assert letters.words_of(disguised, decoder) == [word], disguised
+    for disguised, word in {
+        "a s s": "ass", "s l u r.": "slur", "i  d  i  o  t": "idiot", "i\td\ni o t.": "idiot", '"1 d 1 0 t",': "idiot", "s t u p i d !": "stupid",
+    }.items():
+        assert list(letters.spaced_words(f"said {disguised} there", decoder)) == [word], disguised
+    for plain in ("10", "2024", "12:30", "***", "$", "-"):
+        assert letters.words_of(plain, decoder) == []
+    assert list(letters.spaced_words("a b and c d", decoder)) == []
+    assert letters.words_of("ab**" * 20_000, decoder)  # a long string ends soon
+
+
 def test_the_decoder_finds_the_cheapest_of_all_readings():
     # Letter costs and strings made up for the test.
     rng = np.random.default_rng(6)
