@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import ipaddress
 import json
 import random
 import re
@@ -148,6 +149,56 @@ def test_every_phone_number_and_both_date_orders_are_replaced():
     assert there.replace("31/31/2024 00/13/2024") == ("31/31/2024 00/13/2024", [])
 
 
+def test_a_date_has_one_pseudonym_in_all_notations():
+    there, back = pseudonyms.Pseudonymizer(b"key"), pseudonyms.Pseudonymizer(b"key", undo=True)
+    seen = set()
+    for month in range(1, 13):
+        for day in range(1, 29):
+            notations = [f"2020-{month:02}-{day:02}", f"2020/{month}/{day}", f"{day:02}/{month:02}/2020", f"{day}.{month}.2020", f"{day}-{month:02}-2020"]
+            notations += [f"{month:02}/{day:02}/2020", f"{month}/{day}/2020"] if day > 12 else []
+            made = [there.replace(text)[0] for text in notations]
+            assert [back.replace(text)[0] for text in made] == notations
+            parts = [[int(n) for n in re.findall(r"\d+", text)] for text in made]
+            dates = {(*p[:3],) for p in parts[:2]} | {(*p[::-1],) for p in parts[2:5]} | {(p[2], p[0], p[1]) for p in parts[5:]}
+            assert len(dates) == 1
+            seen |= dates
+    assert len(seen) == 12 * 28
+
+
+def test_more_kinds_of_personal_data_are_replaced_and_linked():
+    # Personal data made up for the test.
+    there, back = pseudonyms.Pseudonymizer(b"key"), pseudonyms.Pseudonymizer(b"key", undo=True)
+    for kind, shape, *notations in [
+        ("social", r"\d{3}-\d\d-\d{4}", "123-45-6789"),
+        ("social", r"\d{3}-\d\d-\d{4}", "899-01-0001"),
+        ("account", r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d", "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"),
+        ("foreign_phone", r"\+44 \d\d \d{4} \d{4}", "+44 20 7946 0958", "+442079460958", "+44-2079-460958"),
+        ("phone", r"\d{3} \d{3} \d{4}", "555 123 4567", "(555) 123-4567", "555.123.4567"),
+        ("phone", r"\+1\d{10}", "+15551234567", "+1 555 123 4567"),
+        ("date", r"\d/\d/\d{4}", "3/7/1984", "03/07/1984"),
+        ("long_address", r"\d{4}:[a-f]{2}\d::\d", "2001:db8::1", "2001:0DB8:0:0:0:0:0:1", "2001:db8:0::0001"),
+        ("mail", r"[A-Z][a-z]{2}@x\.com", "Ann@x.com", "ann@x.com"),
+    ]:
+        made = [there.replace(f"It is {text}, he said.") for text in notations]
+        assert all([k for *_, k in spans] == [kind] for _, spans in made), (notations, made)
+        new = [text[6:-10] for text, _ in made]
+        assert re.fullmatch(shape, new[0]) and new[0] != notations[0]
+        assert [back.replace(text)[0] for text, _ in made] == [f"It is {text}, he said." for text in notations]
+        if kind == "long_address":
+            assert len({ipaddress.ip_address(text) for text in new}) == 1
+        else:
+            assert len({tuple(int(n) for n in re.findall(r"\d+", t)) if kind == "date" else re.sub(r"\W", "", t).lower() for t in new}) == 1
+    for text in ("000-12-3456 666-12-3456 123-00-4567", "GB83 WEST 1234 5698 7654 32", "at 12:30:45 a::b", "100 200 3000 400", "+2 or +30 40"):
+        assert there.replace(text) == (text, [])
+
+
+def test_long_runs_of_signs_end_soon():
+    there = pseudonyms.Pseudonymizer(b"key")
+    for sign in ("+2", "2 ", "a:", "GB82 ", "1-", "1.", "+44 ", "12/"):
+        assert len(there.replace(sign * 20_000)[0]) == len(sign) * 20_000
+    assert len(there.replace("+" + "2" * 50_000)[0]) == 50_001
+
+
 @pytest.mark.parametrize("around", [
     "{} 123", "{} 12", "{}-7", "12/27 {}", "2027 {}", "10.0.0.7 {}", "2024-02-29 {} 2024-03-01", "{} 5500 0000 0000 0004", "9 {} 1 2 3",
 ])
