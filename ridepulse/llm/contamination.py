@@ -5,26 +5,38 @@ word by word while the automaton tracks the longest run that ends there and
 occurs in an item. Where it reaches the length limit, or covers a whole item
 that is shorter than the limit, the words of the run are contaminated.
 
+Items are dealt into groups of a bounded size. Tasks build a group's automaton and
+store it as arrays, and a scan of the texts takes several of them at once.
+
 Most words of a corpus are in no item, and a stretch of known words shorter than
 every window can't hold one, so only longer stretches reach the automaton.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.llm.texts import LOWER, slices, texts_as_bytes, word_codes, written
+from ridepulse.llm.groups import bounds, map_groups
+from ridepulse.llm.texts import LOWER, slices, texts_as_bytes, values, word_codes, written
 
 #: ASCII characters other than letters and digits.
 NOT_WORDS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _AS_BLANKS = bytes(32 if NOT_WORDS[b] else int(LOWER[b]) for b in range(256))
-#: Most words of the items that share an automaton; more items are taken in several passes.
-AUTOMATON_WORDS = 1_000_000
+#: Words of the items that share an automaton, about: some 60 MB while it is built and 6 MB as arrays.
+AUTOMATON_WORDS = 100_000
+#: Automata that a worker holds at once; more are taken in several passes.
+AUTOMATA_AT_ONCE = 8
+#: Most words of an item that stay together; parts of longer ones overlap, so that each window is in one.
+PART_WORDS = 10_000
 
 
 class Automaton:
@@ -52,8 +64,6 @@ class Automaton:
                     while self.size[self.link[top]] >= need:
                         top = self.link[top]
                     self._note(top, need, i)
-        #: For each state, the states of the windows that end there.
-        self.ends: dict[int, tuple[tuple[int, int], ...]] = {}
 
     def _note(self, state: int, need: int, item: int) -> None:
         known = self.items.setdefault((state, need), [])
@@ -89,41 +99,74 @@ class Automaton:
             self.link[new] = self._split(last, word)
         return new
 
-    def _windows(self, state: int) -> tuple[tuple[int, int], ...]:
-        """Windows that end a run of this state, as keys of ``items``; some may be longer than the run."""
-        if state not in self.ends:
-            found, at = [], state
-            while at > 0:
-                found += [(at, n) for n in range(self.size[self.link[at]] + 1, min(self.size[at], self.window) + 1) if (at, n) in self.items]
-                at = self.link[at]
-            self.ends[state] = tuple(found)
-        return self.ends[state]
-
-    def scan(self, codes: np.ndarray) -> tuple[list[tuple[int, int]], set[int]]:
-        """Ranges of contaminated words of a text, in order, and the items found."""
+
+def _numbers(values: Iterable[int]) -> array:
+    return array("i", values)
+
+
+def _starts(sizes: Iterable[int]) -> array:
+    """Where each of several lists begins once they are joined, and the end."""
+    return _numbers(accumulate(sizes, initial=0))
+
+
+class Scanner:
+    """An automaton as arrays, for reading texts.
+
+    A holder is a state in which windows end; each state knows the first holder among itself and its suffixes.
+    """
+
+    def __init__(self, names: list[str], automaton: Automaton):
+        self.names, self.known, self.shortest = names, automaton.words, automaton.shortest
+        steps = [sorted(step.items()) for step in automaton.next]
+        self.first = _starts(map(len, steps))
+        self.word, self.to = (_numbers(s[i] for step in steps for s in step) for i in (0, 1))
+        self.link, self.size = _numbers(automaton.link), _numbers(automaton.size)
+        windows = sorted(automaton.items.items())
+        own: dict[int, int] = {}  # the windows that end in a state
+        for (state, _), _ in windows:
+            own[state] = own.get(state, 0) + 1
+        numbers = {state: n for n, state in enumerate(own, 1)}
+        self.holder = _numbers([0]) * len(automaton.size)
+        self.shorter = _numbers([0]) * (len(own) + 1)
+        for state in sorted(range(1, len(automaton.size)), key=automaton.size.__getitem__):  # suffixes come first
+            below = self.holder[automaton.link[state]]
+            self.holder[state] = numbers.get(state, below)
+            if state in numbers:
+                self.shorter[numbers[state]] = below
+        self.windows = _starts([0, *own.values()])
+        self.need = _numbers(need for (_, need), _ in windows)
+        self.items_from = _starts(len(items) for _, items in windows)
+        self.items = _numbers(i for _, items in windows for i in items)
+
+    def scan(self, codes: np.ndarray) -> tuple[list[tuple[int, int]], set[str]]:
+        """Ranges of contaminated words of a text, in order, and the names of the items found."""
         spans: list[tuple[int, int]] = []
-        items: set[int] = set()
-        if len(codes) < self.shortest or not len(self.words):
-            return spans, items
-        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        change = np.diff(np.concatenate([[False], self.words[at] == codes, [False]]).astype(np.int8))
+        found: set[int] = set()
+        if len(codes) < self.shortest:
+            return spans, set()
+        at = np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)
+        change = np.diff(np.concatenate([[False], self.known[at] == codes, [False]]).astype(np.int8))
         begins, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+        first, words = self.first, self.word
         for i in np.flatnonzero(ends - begins >= self.shortest):
             begin = int(begins[i])
             state = length = 0
             for place, word in enumerate(at[begin : ends[i]].tolist(), begin + 1):
-                while state and word not in self.next[state]:
+                # Every known word follows the empty run, so this ends there at the latest.
+                while (step := bisect_left(words, word, first[state], first[state + 1])) == first[state + 1] or words[step] != word:
                     state = self.link[state]
                     length = self.size[state]
-                if word in self.next[state]:
-                    state, length = self.next[state][word], length + 1
+                state, length = self.to[step], length + 1
                 if length < self.shortest:
                     continue
-                for key in self._windows(state):
-                    if key[1] <= length:
-                        items.update(self.items[key])
-                        spans.append((place - key[1], place))
-        return _merged(spans), items
+                holder = self.holder[state]
+                while holder:
+                    for window in range(self.windows[holder], self.windows[holder + 1]):
+                        if self.need[window] <= length:
+                            found.update(self.items[self.items_from[window] : self.items_from[window + 1]])
+                            spans.append((place - self.need[window], place))
+                    holder = self.shorter[holder]
+        return _merged(spans), {self.names[i] for i in found}
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -143,38 +186,69 @@ def _codes(texts: pa.Array) -> Iterator[np.ndarray]:
             yield codes[a:b]
 
 
-def _automata(benchmark: DataFrame, item_id: str, text: str, window: int) -> Iterator[tuple[list, Automaton]]:
-    """Automata of the items in turn, each of at most about AUTOMATON_WORDS words, with their ids."""
-    items, words = [], 0
-    for row in benchmark.select(item_id, text).toLocalIterator():
-        codes = next(_codes(pa.array([row[1]], pa.string())))
-        if len(codes):
-            items.append((row[0], codes))
-            words += len(codes)
-        if words >= AUTOMATON_WORDS:
-            yield [i for i, _ in items], Automaton(items, window)
-            items, words = [], 0
-    yield [i for i, _ in items], Automaton(items, window)
+def _parts(window: int):
+    """Word codes of each item, in parts."""
+    size = max(PART_WORDS, 2 * window)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, codes in zip(values(batch["item"]), _codes(batch["text"])):
+                starts = range(0, max(1, len(codes) - window + 1), size - window + 1) if len(codes) else ()
+                own = [codes[i : i + size].tobytes() for i in starts]
+                yield pa.RecordBatch.from_pydict({"item": pa.array([item] * len(own), pa.string()), "codes": pa.array(own, pa.binary())})
+
+    return parts
+
+
+def _built(window: int):
+    """The automaton of a group of items."""
+
+    def build(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cuts = bounds(batch["group"].to_numpy())
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            own = batch.slice(begin, end - begin)
+            items = [np.frombuffer(codes, np.uint64) for codes in values(own["codes"])]
+            scanner = Scanner(own["item"].to_pylist(), Automaton(list(enumerate(items)), window))
+            yield pa.RecordBatch.from_pydict({"scanner": pa.array([pickle.dumps(scanner)], pa.binary())})
+
+    return build
+
+
+def _scanners(benchmark: DataFrame, item_id: str, text: str, window: int) -> Iterator[list[Scanner]]:
+    """Scanners for the items, as many at a time as a worker holds; at least one list, which may be empty."""
+    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("null")).alias("item"), F.col(text).alias("text"))
+    parts = written(items.mapInArrow(_parts(window), "item string, codes binary").distinct(), "benchmark_items")
+    words = parts.agg(F.sum(F.octet_length("codes") / 8)).first()[0] or 0
+    group = F.pmod(F.xxhash64("item", "codes"), F.lit(int(words // AUTOMATON_WORDS) + 1)).alias("group")
+    built = written(map_groups(parts.select(group, "item", "codes"), "group", _built(window), "scanner binary"), "automata")
+    some: list[Scanner] = []
+    for row in built.toLocalIterator():
+        if len(some) == AUTOMATA_AT_ONCE:
+            yield some
+            some = []
+        some.append(pickle.loads(row.scanner))
+    yield some
 
 
 _PASSAGES = "struct<n_words: long, spans: array<struct<begin: int, end: int>>, items: array<string>>"
 
 
-def _scanner(shared):
-    """Adds what one automaton finds to what earlier ones found."""
+def _scan(shared):
+    """Adds what some automata find to what earlier ones found."""
 
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        names, automaton = shared.value
         span = pa.struct({"begin": pa.int32(), "end": pa.int32()})
         kind = pa.struct({"n_words": pa.int64(), "spans": pa.list_(span), "items": pa.list_(pa.string())})
         for texts, before in batches:
             rows = []
             for codes, old in zip(_codes(texts), before.to_pylist()):
-                spans, hits = automaton.scan(codes)
-                items = {names[i] for i in hits}
-                if old:
-                    spans = _merged(spans + [(s["begin"], s["end"]) for s in old["spans"]])
-                    items.update(old["items"])
+                spans = [(s["begin"], s["end"]) for s in old["spans"]] if old else []
+                items = set(old["items"]) if old else set()
+                for scanner in shared.value:
+                    more, hits = scanner.scan(codes)
+                    spans += more
+                    items |= hits
+                spans = _merged(spans)
                 rows.append({"n_words": len(codes), "spans": [{"begin": a, "end": b} for a, b in spans], "items": sorted(items)})
             yield pa.array(rows, kind)
 
@@ -190,13 +264,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     and ids count once. A column named ``passages`` is replaced.
     """
     context, found, before = docs.sparkSession.sparkContext, docs.drop("passages"), None
-    for ids, automaton in _automata(benchmark, item_id, item_text, window):
-        if before is not None:  # one automaton at a time in a worker's memory
+    for scanners in _scanners(benchmark, item_id, item_text, window):
+        if before is not None:  # few automata at a time in a worker's memory
             found = written(found, "passages")
-        shared = context.broadcast((["null" if i is None else str(i) for i in ids], automaton))
+        shared = context.broadcast(scanners)
         before = F.lit(None).cast(_PASSAGES) if before is None else F.col("passages")
         # Marked as not deterministic, a scan isn't repeated for each later use of its result.
-        scan = F.arrow_udf(_scanner(shared), _PASSAGES).asNondeterministic()
+        scan = F.arrow_udf(_scan(shared), _PASSAGES).asNondeterministic()
         found = found.withColumn("passages", scan(F.col(text), before))
     return found
 

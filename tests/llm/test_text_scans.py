@@ -32,9 +32,11 @@ def plain_passages(text: str | None, items: list[tuple], window: int) -> tuple[i
     return len(own), len(hit), found
 
 
-@pytest.mark.parametrize("most_words", [1_000_000, 20])
-def test_passages_match_comparing_every_window(spark, odd_documents, monkeypatch, most_words):
-    monkeypatch.setattr(contamination, "AUTOMATON_WORDS", most_words)  # small: several automata
+@pytest.mark.parametrize(("most_words", "part_words"), [(100_000, 10_000), (20, 25)])
+def test_passages_match_comparing_every_window(spark, odd_documents, monkeypatch, most_words, part_words):
+    monkeypatch.setattr(contamination, "AUTOMATON_WORDS", most_words)  # small: several automata, in several passes
+    monkeypatch.setattr(contamination, "PART_WORDS", part_words)
+    monkeypatch.setattr(contamination, "AUTOMATA_AT_ONCE", 3)
     texts = [r.text for r in odd_documents.collect()]
     items = [(1, texts[0][20:120]), (2, "EE, f; G!"), (3, None), (4, "..."), (5, texts[5]), (5, texts[5]), (6, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
