@@ -32,6 +32,27 @@ def cancellation_rates(trips: DataFrame) -> DataFrame:
     )
 
 
+def daily_service_quality(trips: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per start date: completed trips, how many of them riders rated, ratings and their mean score.
+
+    Scores outside 1 to 5 don't count. Tables stored by trip_id are only shuffled by day.
+    """
+    scores = ratings.filter(F.col("score").between(1, 5)).groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("score").alias("total")
+    )
+    return (
+        completed_trips(trips, "start_ts")
+        .join(scores, "trip_id", "left")
+        .groupBy(F.to_date("start_ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("completed_trips"),
+            F.count("n").alias("rated_trips"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("ratings"),
+            (F.sum("total").cast("double") / F.sum("n")).alias("mean_score"),
+        )
+    )
+
+
 def cancellation_hotspots(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Per origin grid cell and hour band: finished bookings, cancellations and
     the cancelled share, most cancellations first.
@@ -340,3 +361,11 @@ FROM a JOIN f USING (customer_id) JOIN s USING (cohort)
 GROUP BY f.cohort, a.month, s.cohort_size
 ORDER BY 1, 2
 """
+
+DAILY_SERVICE_QUALITY_SQL = """
+WITH done AS (SELECT DISTINCT trip_id, start_ts FROM trips WHERE status = 'completed'),
+scores AS (SELECT trip_id, count(*) AS n, sum(score) AS total FROM ratings WHERE score BETWEEN 1 AND 5 GROUP BY trip_id)
+SELECT CAST(start_ts AS DATE) AS day, count(*)::BIGINT AS completed_trips, count(n)::BIGINT AS rated_trips,
+       coalesce(sum(n), 0)::BIGINT AS ratings, sum(total)::DOUBLE / sum(n) AS mean_score
+FROM done LEFT JOIN scores USING (trip_id) GROUP BY 1
+"""

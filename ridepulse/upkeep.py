@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridepulse.plans import accounts, approx, changes, extracts, findings, integrity, ratings, refresh, replay, reports, store
+from ridepulse.plans import accounts, approx, changes, extracts, findings, integrity, ratings, refresh, replay, reports, service, store
 from ridepulse.schema import SCHEMAS, TRIP_COLUMNS
 from ridepulse.sources import snapshots
+from ridepulse.sources.buckets import write_buckets
 from ridepulse.sources.tables import load_tables, read_table
 from ridepulse.sources.workspace import new_run_dir
 
@@ -182,6 +183,13 @@ def nightly_reporting_run(spark: SparkSession, root: str, home: str | None = Non
     return snapshots.read_current(spark, home, "daily_summary", summary.schema)
 
 
+def daily_service_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Completed, rated trips and mean score of each day, from trips and ratings stored by the hash of the trip."""
+    home = new_run_dir(spark, "tables_by_trip")
+    trips, ratings = (write_buckets(read_table(spark, root, name), f"{home}/{name}", "trip_id") for name in ("trips", "ratings"))
+    return service.daily_service_quality(trips, ratings)
+
+
 # Reference query (DuckDB): clean trips by the rules' own query, over the changed trips.
 
 NIGHTLY_REPORTING_RUN_SQL = f"""

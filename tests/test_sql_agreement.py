@@ -115,6 +115,7 @@ CASES = {
     "cancellation_hotspots": (jobs.cancellation_hotspots, service.CANCELLATION_HOTSPOTS_SQL),
     "driver_utilisation": (jobs.driver_utilisation, service.DRIVER_UTILISATION_SQL),
     "fare_per_km_by_distance_band": (jobs.fare_per_km_by_distance_band, service.FARE_PER_KM_BY_DISTANCE_BAND_SQL),
+    "daily_service_quality": (upkeep.daily_service_quality, service.DAILY_SERVICE_QUALITY_SQL),
     "rating_comment_summary": (jobs.rating_comment_summary, service.RATING_COMMENT_SUMMARY_SQL),
     "fare_mismatch_by_month": (jobs.fare_mismatch_by_month, service.FARE_MISMATCH_BY_MONTH_SQL),
     "customer_cohorts": (jobs.customer_cohorts, service.CUSTOMER_COHORTS_SQL),
