@@ -6,8 +6,8 @@ table are evaluated in a single pass (an array of failed rule names per row,
 exploded). Key rules aggregate on the key first and meet the rows again with a
 semi-join, so a hot key value is combined map-side instead of being gathered
 in one window partition. Reference rules first reduce the child column to
-its distinct values, find the orphans among those, and only then go back to
-the child rows.
+its distinct values, find the orphans among those and store them. Only then do
+they go back to the child rows, which need no sorting when the orphans are few.
 """
 
 from __future__ import annotations
@@ -93,6 +93,9 @@ TRIP_REQUIRED = (
 )
 TRIP_RULES = ("required", "status_domain", "end_not_after_start", "unknown_customer", "unknown_vehicle")
 
+# Up to so many orphans of a reference are sent to every task (a few MB); more meet the rows in a shuffle.
+SENT_ORPHANS = 500_000
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -218,11 +221,31 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -
     return values.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
 
 
+def stored_orphans(references: list[tuple[DataFrame, str, DataFrame, str]]) -> list[DataFrame]:
+    """The orphans of each reference (child, column, parent, parent key), ready to be joined with the child's rows.
+
+    They are stored and counted first. Joined straight away, they would keep the partitions of the
+    search for them, and all rows of a frequent value would be sorted in one task.
+    """
+    if not references:
+        return []
+    found = materialize(_union([
+        orphans(*reference).select(F.lit(i).alias("_reference"), F.col(reference[1]).alias("_value"))
+        for i, reference in enumerate(references)
+    ]))
+    counts = dict(found.groupBy("_reference").count().collect())
+    missing = [
+        found.filter(F.col("_reference") == i).select(F.col("_value").alias(column))
+        for i, (_, column, _, _) in enumerate(references)
+    ]
+    return [F.broadcast(m) if counts.get(i, 0) <= SENT_ORPHANS else m for i, m in enumerate(missing)]
+
+
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per child row whose reference has no parent."""
+    found = stored_orphans([(tables[child], column, tables[parent], ROW_ID[parent]) for child, column, parent in FOREIGN_KEYS])
     parts = []
-    for child, column, parent in FOREIGN_KEYS:
-        missing = orphans(tables[child], column, tables[parent], ROW_ID[parent])
+    for (child, column, _), missing in zip(FOREIGN_KEYS, found, strict=True):
         parts.append(
             tables[child].join(missing, column, "left_semi").select(
                 F.lit(child).alias("table_name"), _row_id(child), F.lit(column).alias("column_name"),
@@ -268,9 +291,12 @@ def trip_rule_failures(trips: DataFrame, customers: DataFrame, vehicles: DataFra
     (orphan sets), which are then joined back to the trips.
     """
     distinct = distinct_trip_rows(trips)
-    unknown_c = orphans(distinct, "customer_id", customers, "customer_id").withColumn("_uc", F.lit(True))
-    unknown_v = orphans(distinct, "vehicle_id", vehicles, "vehicle_id").withColumn("_uv", F.lit(True))
-    joined = distinct.join(unknown_c, "customer_id", "left").join(unknown_v, "vehicle_id", "left")
+    unknown_c, unknown_v = stored_orphans(
+        [(trips, "customer_id", customers, "customer_id"), (trips, "vehicle_id", vehicles, "vehicle_id")]
+    )
+    joined = distinct.join(unknown_c.withColumn("_uc", F.lit(True)), "customer_id", "left").join(
+        unknown_v.withColumn("_uv", F.lit(True)), "vehicle_id", "left"
+    )
     flags = [
         ("required", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in TRIP_REQUIRED])),
         ("status_domain", F.col("status").isNotNull() & ~F.col("status").isin(*TRIP_STATUSES)),

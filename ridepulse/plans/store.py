@@ -28,7 +28,7 @@ from ridepulse.plans.integrity import (
     TEXT_LIMITS,
     UNIQUE_KEYS,
     key_of,
-    orphans,
+    stored_orphans,
 )
 from ridepulse.schema import ROW_ID, SCHEMAS
 
@@ -106,11 +106,10 @@ def row_rule_failures(name: str, batch: DataFrame, tables: dict[str, DataFrame])
     if name == "trips":
         flags.append(("end_not_after_start", F.col("end_ts").isNotNull() & (F.col("end_ts") <= F.col("start_ts"))))
     judged = batch
-    for child, column, parent in FOREIGN_KEYS:
-        if child != name:
-            continue
-        missing = orphans(batch, column, tables[parent], ROW_ID[parent]).withColumn(f"_orphan_{column}", F.lit(True))
-        judged = judged.join(missing, column, "left")
+    references = [(column, parent) for child, column, parent in FOREIGN_KEYS if child == name]
+    found = stored_orphans([(batch, column, tables[parent], ROW_ID[parent]) for column, parent in references])
+    for (column, _), missing in zip(references, found, strict=True):
+        judged = judged.join(missing.withColumn(f"_orphan_{column}", F.lit(True)), column, "left")
         flags.append((f"orphan:{column}", F.coalesce(F.col(f"_orphan_{column}"), F.lit(False))))
     names = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in flags]))
     return judged.select(*batch.columns, names.alias("failed_rules"))
