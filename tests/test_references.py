@@ -53,3 +53,10 @@ def test_rows_are_not_sorted_to_find_those_with_missing_parents(tables, large_ta
 def test_many_missing_parents_are_found_as_well(tables, large_tables, monkeypatch):
     monkeypatch.setattr(integrity, "SENT_ORPHANS", 0)
     assert sorted(map(tuple, integrity.check_foreign_keys(tables).collect())) == ORPHANS
+
+
+def test_the_summary_counts_missing_parents_without_sorting_rows_by_reference(tables, large_tables):
+    summary = integrity.integrity_summary(tables)
+    assert set(sorted_joins(summary)) <= {"key_name"}  # the search for shared keys
+    counts = {r["table_name"]: (r["violations"], r["rows_affected"]) for r in summary.collect() if r["rule"] == "check_foreign_keys"}
+    assert counts == {"ratings": (3, 1), "trips": (2, 2), "vehicles": (1, 1)}
