@@ -3,9 +3,9 @@
 Parquet tables cannot enforce NOT NULL, CHECK, UNIQUE or FOREIGN KEY, so each
 rule is a job that returns one row per violation. Row-level rules on one
 table are evaluated in a single pass (an array of failed rule names per row,
-exploded). Key rules aggregate on the key first and meet the rows again with a
-semi-join, so a hot key value is combined map-side instead of being gathered
-in one window partition. Reference rules first reduce the child column to
+exploded). Key rules count the keys alone first, in tasks whose number grows with
+the table, and meet the rows again with a semi-join, so the rows under a frequent
+key value aren't sorted in one place. Reference rules first reduce the child column to
 its distinct values, find the orphans among those and store them. Only then do
 they go back to the child rows, which need no sorting when the orphans are few.
 """
@@ -96,6 +96,12 @@ TRIP_RULES = ("required", "status_domain", "end_not_after_start", "unknown_custo
 # Up to so many orphans of a reference are sent to every task (a few MB); more meet the rows in a shuffle.
 SENT_ORPHANS = 500_000
 
+# Likewise for the keys of a table that occur more than once.
+SENT_KEYS = 500_000
+
+# A task that counts or looks up keys gets about so many of them (less than 200 MB), however large the table is.
+KEYS_PER_TASK = 500_000
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -183,6 +189,26 @@ def key_of(df: DataFrame, column: str) -> Column:
     return F.col(column)
 
 
+def key_tasks(keys: int) -> int:
+    """Number of tasks for so many keys, nearly all different.
+
+    Combining such keys before they are shuffled gains nothing, and a task would hold every key that it reads.
+    """
+    return 1 + keys // KEYS_PER_TASK
+
+
+def repeated_keys(keys: DataFrame, tasks: int) -> DataFrame:
+    """The keys (``key_name``, ``_k``) that occur more than once, ready to be joined with the table's rows.
+
+    They are stored and counted first, so that the rows need no sorting to meet them.
+    """
+    several = materialize(
+        keys.repartition(tasks, "key_name", "_k").groupBy("key_name", "_k").count()
+        .filter("count > 1").select("key_name", "_k")
+    )
+    return F.broadcast(several) if several.count() <= SENT_KEYS else several.hint("shuffle_hash")
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows sharing a unique key value with another distinct row.
 
@@ -199,7 +225,7 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
             for name, column in UNIQUE_KEYS if name == table
         ]
         keyed = df.select(F.struct(*df.columns).alias("_row"), F.inline(F.array(*keys))).filter(F.col("_k").isNotNull())
-        several = keyed.groupBy("key_name", "_k").count().filter("count > 1").select("key_name", "_k")
+        several = repeated_keys(keyed.select("key_name", "_k"), key_tasks(df.count() * len(keys)))
         again = materialize(keyed.join(several, ["key_name", "_k"], "left_semi"))
         shared = (
             again.groupBy("key_name", "_k")
@@ -243,7 +269,14 @@ def stored_orphans(references: list[tuple[DataFrame, str, DataFrame, str]]) -> l
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per child row whose reference has no parent."""
-    found = stored_orphans([(tables[child], column, tables[parent], ROW_ID[parent]) for child, column, parent in FOREIGN_KEYS])
+    references = []
+    for child, column, parent in FOREIGN_KEYS:
+        values, known = tables[child].select(column), tables[parent].select(ROW_ID[parent])
+        if (child, column) in UNIQUE_KEYS:
+            tasks = key_tasks(values.count() + known.count())
+            values, known = values.repartition(tasks, column), known.repartition(tasks, ROW_ID[parent])
+        references.append((values, column, known, ROW_ID[parent]))
+    found = stored_orphans(references)
     parts = []
     for (child, column, _), missing in zip(FOREIGN_KEYS, found, strict=True):
         parts.append(
